@@ -20,14 +20,21 @@ def _col(c: Column | str) -> Column:
 
 def strip_carriage_return(line: Column | str) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    # \z is the very end of the text; $ would also match before a final line break.
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
-def csv_fields(line: Column | str) -> Column:
+def raw_csv_fields(line: Column | str) -> Column:
     """Array of the raw fields of a line, quote marks still in place."""
     return F.regexp_extract_all(_col(line), F.lit(_FIELD_PATTERN), 1)
 
 
+def csv_fields(line: Column | str) -> Column:
+    """Array of the fields of a line, unquoted (quoted fields lose their quotes,
+    doubled quotes become single); no other change, spaces included."""
+    return F.transform(raw_csv_fields(line), unquote_field)
+
+
 def unquote_field(field: Column | str) -> Column:
     """A raw field without its enclosing quotes, doubled quotes made single."""
     f = _col(field)

@@ -1,0 +1,38 @@
+"""Joining a per-file (or otherwise small) table onto a large, skewed table.
+
+The small side is broadcast only after counting it against a fixed row
+bound. Beyond the bound both sides are salted: the large side spreads each
+key over ``n_salts`` sub-keys taken from a column of its own (so a hot key,
+such as one bulk upload holding a third of all lines, is split across many
+tasks), and the small side is repeated once per salt.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest small side that is broadcast, in rows.
+BROADCAST_MAX_ROWS = 200_000
+DEFAULT_SALTS = 64
+
+
+def join_bounded(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
+                 salt_source: Column | None = None, max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+                 n_salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Join ``small`` onto ``big`` on ``keys`` without letting one key swamp a task.
+
+    ``how`` is ``inner`` or ``left`` (big side kept). ``salt_source`` is a
+    deterministic column of ``big`` (such as a line number) that spreads rows
+    of one key over salts.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be inner or left")
+    n_small = small.count()
+    if n_small <= max_broadcast_rows:
+        return big.join(F.broadcast(small), keys, how)
+    if salt_source is None:
+        salt_source = F.xxhash64(*[F.col(c) for c in big.columns])
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(salt_source), F.lit(n_salts)).cast("int"))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    return salted_big.join(salted_small, keys + ["_salt"], how).drop("_salt")
