@@ -2,8 +2,10 @@
 
 A field is either a quoted run, in which a doubled quote stands for one
 quote mark and commas are literal, or any run of characters up to the next
-comma. The pattern uses possessive quantifiers so that long quoted notes
-neither backtrack nor recurse deeply in the JVM's regex engine.
+comma. The line is prefixed with a comma so that every field, the first and
+empty ones included, is matched as "comma, then field". The pattern uses
+possessive quantifiers so that long quoted notes neither backtrack nor
+recurse deeply in the JVM's regex engine.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def _col(c: Column | str) -> Column:
@@ -26,7 +28,7 @@ def strip_carriage_return(line: Column | str) -> Column:
 
 def raw_csv_fields(line: Column | str) -> Column:
     """Array of the raw fields of a line, quote marks still in place."""
-    return F.regexp_extract_all(_col(line), F.lit(_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_FIELD_PATTERN), 1)
 
 
 def csv_fields(line: Column | str) -> Column:

@@ -18,12 +18,14 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksift.config import FOREST_SEED, LABEL, check_model_name, effective_parameters
 from clicksift.ml.model import ClickModel
-from clicksift.operators.gradient import gradient_descent
+from clicksift.operators.gradient import DescentSpec, gradient_descent_many
 from clicksift.operators.segments import Centre
 
 _VEC = "_features_vec"
@@ -35,6 +37,52 @@ BOOSTED_TREE_DEPTH = 3
 
 _GBT_LOSSES = {"leastSquaresError": "squared", "leastAbsoluteError": "absolute"}
 
+# Models fitted by gradient descent, which can share passes over the data.
+DESCENT_MODELS = ("LRsgd", "SVM")
+
+
+def descent_spec(model_name: str, features: list[str], params: dict,
+                 row_filter: str | None = None) -> DescentSpec:
+    """Gradient-descent settings of an ``LRsgd`` or ``SVM`` fit."""
+    return DescentSpec(
+        list(features), "logistic" if model_name == "LRsgd" else "hinge",
+        iterations=int(params["iterations"]), step=float(params["step"]),
+        reg_param=float(params["regParam"]), reg_type=params.get("regType"),
+        mini_batch_fraction=float(params.get("miniBatchFraction", 1.0)), row_filter=row_filter)
+
+
+@dataclass
+class FitRequest:
+    """One classifier to fit on the rows selected by ``row_filter``, a SQL
+    condition (all rows if None)."""
+
+    model_name: str
+    features: list[str]
+    params: dict
+    centres: list[Centre] | None = None
+    row_filter: str | None = None
+
+
+def fit_all(rows: DataFrame, requests: list[FitRequest]) -> list[ClickModel]:
+    """Fit every request; gradient-descent fits share one pass per iteration.
+
+    Tree and quasi-Newton fits run one after another through Spark ML.
+    ``rows`` should be cached by the caller.
+    """
+    out: list[ClickModel | None] = [None] * len(requests)
+    descent = [i for i, r in enumerate(requests) if r.model_name in DESCENT_MODELS]
+    if descent:
+        specs = [descent_spec(requests[i].model_name, requests[i].features, requests[i].params,
+                              requests[i].row_filter) for i in descent]
+        for i, w in zip(descent, gradient_descent_many(rows, LABEL, specs)):
+            r = requests[i]
+            out[i] = ClickModel(r.model_name, r.features, r.params, r.centres, w)
+    for i, r in enumerate(requests):
+        if out[i] is None:
+            subset = rows if r.row_filter is None else rows.filter(F.expr(r.row_filter))
+            out[i] = fit_classifier(subset, r.model_name, r.features, r.centres, params=r.params)
+    return out
+
 
 def _check_categorical(params: dict) -> None:
     if params.get("categoricalFeaturesInfo"):
@@ -58,13 +106,8 @@ def fit_classifier(rows: DataFrame, model_name: str, features: list[str],
     check_model_name(model_name)
     if params is None:
         params = effective_parameters(model_name, overrides)
-    if model_name in ("LRsgd", "SVM"):
-        weights = gradient_descent(
-            rows, features, LABEL, "logistic" if model_name == "LRsgd" else "hinge",
-            iterations=int(params["iterations"]), step=float(params["step"]),
-            reg_param=float(params["regParam"]), reg_type=params.get("regType"),
-            mini_batch_fraction=float(params.get("miniBatchFraction", 1.0)),
-        )
+    if model_name in DESCENT_MODELS:
+        weights = gradient_descent_many(rows, LABEL, [descent_spec(model_name, features, params)])[0]
         return ClickModel(model_name, features, params, centres, weights)
     data = _assembled(rows, features)
     if model_name == "LRlbfgs":

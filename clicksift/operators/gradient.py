@@ -20,22 +20,31 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from clicksift.functions.linear import linear_margin
 
 LOSSES = ("logistic", "hinge")
 CONVERGENCE_TOL = 0.001
 
 
-def _gradient_multiplier(loss: str, margin, label):
+def _sql_name(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def _margin_sql(weights: Sequence[float], features: Sequence[str]) -> str:
+    """``w.x`` as SQL, summed left to right in feature order."""
+    return " + ".join(f"({float(w)!r}D * CAST({_sql_name(c)} AS DOUBLE))"
+                      for w, c in zip(weights, features))
+
+
+def _multiplier_sql(loss: str, margin: str, label: str) -> str:
     """Per-row factor m such that the row's gradient is m * x."""
+    y = f"CAST({_sql_name(label)} AS DOUBLE)"
     if loss == "logistic":
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - label
-    sign = F.lit(2.0) * label - F.lit(1.0)
-    return F.when(sign * margin < F.lit(1.0), -sign).otherwise(F.lit(0.0))
+        return f"(1.0D / (1.0D + EXP(-({margin}))) - {y})"
+    sign = f"(2.0D * {y} - 1.0D)"
+    return f"(CASE WHEN {sign} * ({margin}) < 1.0D THEN -{sign} ELSE 0.0D END)"
 
 
 def _apply_regulariser(w: list[float], g: list[float], eta: float, reg_param: float,
@@ -54,6 +63,96 @@ def _apply_regulariser(w: list[float], g: list[float], eta: float, reg_param: fl
     raise ValueError(f"unknown regType {reg_type!r}")
 
 
+@dataclass
+class DescentSpec:
+    """One linear fit: which columns, which loss, which rows, which settings.
+
+    ``row_filter`` is a SQL condition selecting the fit's rows (all rows when
+    None), such as ``fold <> 2`` for a cross-validation fold.
+    """
+
+    features: Sequence[str]
+    loss: str
+    iterations: int = 100
+    step: float = 0.1
+    reg_param: float = 0.0
+    reg_type: str | None = "l2"
+    mini_batch_fraction: float = 1.0
+    seed: int = 42
+    row_filter: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.loss not in LOSSES:
+            raise ValueError(f"loss must be one of {LOSSES}")
+        if not 0.0 < self.mini_batch_fraction <= 1.0:
+            raise ValueError("miniBatchFraction must lie in (0, 1]")
+        if self.iterations < 0:
+            raise ValueError("iterations must not be negative")
+
+
+def gradient_descent_many(rows: DataFrame, label_col: str, specs: Sequence[DescentSpec]) -> list[list[float]]:
+    """Run several gradient-descent fits in lockstep, one aggregate pass per iteration.
+
+    Each pass computes, for every fit still running, its row count and
+    gradient sum over its own rows (its ``row_filter`` and, for mini-batches,
+    a seeded Bernoulli sample). Fits stop independently (iteration limit or
+    convergence). Cross-validation folds or several requested runs thus cost
+    one scan per iteration instead of one per fit and iteration. The pass is
+    written as SQL text, so building it costs two calls into the JVM whatever
+    the number of fits.
+
+    ``rows`` should be cached by the caller.
+    """
+    spark = rows.sparkSession
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
+    # Each pass is a single global aggregate: run-time re-planning cannot
+    # improve it and costs more than the pass itself on small tables.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return _descend(rows, label_col, specs)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def _descend(rows: DataFrame, label_col: str, specs: Sequence[DescentSpec]) -> list[list[float]]:
+    states = [{"w": [0.0] * len(s.features), "done": s.iterations == 0} for s in specs]
+    max_iter = max((int(s.iterations) for s in specs), default=0)
+    for t in range(1, max_iter + 1):
+        active = [j for j, s in enumerate(specs) if not states[j]["done"] and t <= s.iterations]
+        if not active:
+            break
+        projection = []
+        for j in active:
+            s = specs[j]
+            keep = f"({s.row_filter})" if s.row_filter else "TRUE"
+            if s.mini_batch_fraction < 1.0:
+                keep += f" AND rand({int(s.seed) + t}) < {float(s.mini_batch_fraction)!r}D"
+            mult = _multiplier_sql(s.loss, _margin_sql(states[j]["w"], s.features), label_col)
+            projection.append(f"CASE WHEN {keep} THEN {mult} END AS _m{j}")
+        needed = sorted({c for j in active for c in specs[j].features})
+        projection += [f"CAST({_sql_name(c)} AS DOUBLE) AS {_sql_name(c)}" for c in needed]
+        aggregates = []
+        for j in active:
+            aggregates.append(f"count(_m{j}) AS n{j}")
+            aggregates += [f"coalesce(sum(_m{j} * {_sql_name(c)}), 0.0D) AS g{j}_{i}"
+                           for i, c in enumerate(specs[j].features)]
+        sums = rows.selectExpr(*projection).selectExpr(*aggregates).first()
+        for j in active:
+            s, st = specs[j], states[j]
+            n = int(sums[f"n{j}"])
+            if n == 0:
+                continue
+            g = [float(sums[f"g{j}_{i}"]) / n for i in range(len(s.features))]
+            eta = s.step / math.sqrt(t)
+            w_new = _apply_regulariser(st["w"], g, eta, s.reg_param, s.reg_type)
+            diff = math.sqrt(sum((a - b) ** 2 for a, b in zip(w_new, st["w"])))
+            norm_new = math.sqrt(sum(a * a for a in w_new))
+            st["w"] = w_new
+            if t > 1 and diff < CONVERGENCE_TOL * max(norm_new, 1.0):
+                st["done"] = True
+    return [st["w"] for st in states]
+
+
 def gradient_descent(rows: DataFrame, feature_cols: Sequence[str], label_col: str, loss: str,
                      iterations: int = 100, step: float = 0.1, reg_param: float = 0.0,
                      reg_type: str | None = "l2", mini_batch_fraction: float = 1.0,
@@ -64,35 +163,6 @@ def gradient_descent(rows: DataFrame, feature_cols: Sequence[str], label_col: st
     With ``mini_batch_fraction`` below 1 each iteration uses a seeded Bernoulli
     sample of the rows; an iteration whose sample is empty leaves w unchanged.
     """
-    if loss not in LOSSES:
-        raise ValueError(f"loss must be one of {LOSSES}")
-    if not 0.0 < mini_batch_fraction <= 1.0:
-        raise ValueError("miniBatchFraction must lie in (0, 1]")
-    if iterations < 0:
-        raise ValueError("iterations must not be negative")
-    cols = list(feature_cols)
-    x = [F.col(c).cast("double") for c in cols]
-    y = F.col(label_col).cast("double")
-    w = [0.0] * len(cols)
-    for t in range(1, int(iterations) + 1):
-        batch = rows
-        if mini_batch_fraction < 1.0:
-            batch = rows.sample(withReplacement=False, fraction=mini_batch_fraction, seed=seed + t)
-        margin = linear_margin(w, x)
-        mult = _gradient_multiplier(loss, margin, y)
-        sums = batch.agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.sum(mult * xi).alias(f"g{i}") for i, xi in enumerate(x)],
-        ).first()
-        n = int(sums["n"])
-        if n == 0:
-            continue
-        g = [float(sums[f"g{i}"]) / n for i in range(len(cols))]
-        eta = step / math.sqrt(t)
-        w_new = _apply_regulariser(w, g, eta, reg_param, reg_type)
-        diff = math.sqrt(sum((a - b) ** 2 for a, b in zip(w_new, w)))
-        norm_new = math.sqrt(sum(a * a for a in w_new))
-        w_prev, w = w, w_new
-        if t > 1 and diff < CONVERGENCE_TOL * max(norm_new, 1.0):
-            break
-    return w
+    spec = DescentSpec(list(feature_cols), loss, int(iterations), step, reg_param, reg_type,
+                       mini_batch_fraction, seed)
+    return gradient_descent_many(rows, label_col, [spec])[0]

@@ -24,10 +24,11 @@ from clicksift.config import (DEFAULT_MODEL, FEATURES, FOLD_SEED, LABEL, N_FOLDS
 from clicksift.ml.model import ClickModel
 from clicksift.ml.store import NOT_SAVED, SKIPPED, ModelStore
 from clicksift.operators.classifiers import fit_classifier
-from clicksift.operators.evaluation import FoldScore, holdout_score, in_sample_accuracy, mean_accuracy
+from clicksift.operators.evaluation import FoldScore, in_sample_accuracy, mean_accuracy, validate_folds
 from clicksift.operators.features import feature_columns, training_rows
 from clicksift.operators.ordering import balanced_folds
 from clicksift.operators.segments import Centre, assign_segments, fit_centres
+from clicksift.session import checkpoint_root
 
 REPORT_SCHEMA = "model string, fold int, params string, n bigint, n_correct bigint, accuracy double"
 
@@ -56,17 +57,23 @@ def resolve_centres(store: ModelStore | None, rows: DataFrame, save: bool) -> li
 
 
 def prepare_rows(clicks: DataFrame, centres: list[Centre] | None) -> DataFrame:
-    """Distinct training rows with the segment (if centres given) and folds, cached."""
+    """Distinct training rows with the segment (if centres given) and folds.
+
+    The table is scanned once per solver iteration, so it is checkpointed to
+    the shared checkpoint folder (a lost executor re-reads it instead of
+    recomputing the deduplication and folds) and cached in memory.
+    """
+    checkpoint_root(clicks.sparkSession)
     rows = training_rows(clicks)
     if centres:
         rows = assign_segments(rows, centres)
-    return with_folds(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    return with_folds(rows).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def validate(rows: DataFrame, model_name: str, features: list[str], params: dict,
              folds_to_run: int, centres: list[Centre] | None) -> list[FoldScore]:
-    return [holdout_score(rows, i, model_name, features, params, centres)
-            for i in range(folds_to_run)]
+    """Scores of folds 0..folds_to_run-1, each fitted on the other folds."""
+    return validate_folds(rows, model_name, features, params, folds_to_run, centres)
 
 
 def report_entries(model_label: str, params: dict | None, scores: list[FoldScore]) -> list[tuple]:
