@@ -97,8 +97,10 @@ def score_folder_with(models: list[ClickModel], lines: DataFrame, output_root: s
     out = outputs[0]
     for o in outputs[1:]:
         out = out.unionByName(o)
-    write_predictions_csv(out.drop("model_name"), output_root, partition_by="output_name")
-    classified.unpersist()
+    try:
+        write_predictions_csv(out.drop("model_name"), output_root, partition_by="output_name")
+    finally:
+        classified.unpersist()
     return read_predictions_csv(lines.sparkSession, output_root)
 
 
