@@ -19,9 +19,9 @@ from clicksift.config import (DEFAULT_MODEL, FEATURES, LABEL, MODEL_NAMES, N_FOL
                               check_model_name, effective_parameters as model_parameters,
                               parameters_json)
 from clicksift.ml.model import ClickModel
-from clicksift.ml.store import NOT_SAVED, SKIPPED, ModelStore
-from clicksift.operators.classifiers import fit_classifier
-from clicksift.operators.evaluation import FoldScore, holdout_score, mean_accuracy
+from clicksift.ml.store import NOT_SAVED, REPLACED, SKIPPED, WRITTEN, ModelStore
+from clicksift.operators.classifiers import FitRequest, fit_all, fit_classifier
+from clicksift.operators.evaluation import FoldScore, holdout_score, mean_accuracy, score_folds
 from clicksift.operators.features import feature_columns, scoring_rows
 from clicksift.plans import training as job
 from clicksift.plans.catalog import ClickTables
@@ -118,14 +118,21 @@ def refit_and_save_model(spark: SparkSession, data_dir: str, model_name: str = D
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All five classifiers, default settings, segment on, validated on one shared fold."""
+    """All five classifiers, default settings, segment on, validated on one shared fold.
+
+    The feature table and folds are built once; the two gradient-descent
+    models share their passes over it.
+    """
     tables = ClickTables(spark, data_dir)
     rows, centres = _segmented_rows(tables)
+    features = feature_columns(True)
+    requests = [FitRequest(name, features, model_parameters(name), centres, "fold <> 0")
+                for name in MODEL_NAMES]
+    models = fit_all(rows, requests)
     entries = []
-    for name in MODEL_NAMES:
-        params = model_parameters(name)
-        scores = job.validate(rows, name, feature_columns(True), params, 1, centres)
-        entries += job.report_entries(name, params, scores)
+    for name, model in zip(MODEL_NAMES, models):
+        scores = score_folds(rows, [model], [0])
+        entries += job.report_entries(name, model.params, scores)
     rows.unpersist()
     report = spark.createDataFrame(entries, job.REPORT_SCHEMA)
     path = scratch_path(spark, "model-comparison")
@@ -185,20 +192,67 @@ def effective_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "run_id int, model_name string, params string")
 
 
-def _store_run(store: ModelStore, run: dict, rows: DataFrame, centres) -> str:
-    """Save action of one run; fits only when something will be written."""
-    if not run["save_model"]:
-        return NOT_SAVED
-    name = run["model_name"]
-    if store.has_model(name) and not run["overwrite"]:
-        return SKIPPED
-    features = feature_columns(bool(run["clustering"]))
-    model = fit_classifier(rows, name, features, centres if run["clustering"] else None,
-                           params=run["effective"])
-    if run["clustering"]:
-        if not store.has_centres():
-            store.save_centres(centres)
-    return store.save_model(model, overwrite=bool(run["overwrite"]))
+def _plan_actions(store: ModelStore, runs: list[dict]) -> list[str]:
+    """Save action of each run, in run order, without fitting anything.
+
+    The store's state is followed run by run: a name becomes present once a
+    run writes it.
+    """
+    present = {name: store.has_model(name) for name in {r["model_name"] for r in runs}}
+    actions = []
+    for run in runs:
+        name = run["model_name"]
+        if not run["save_model"]:
+            actions.append(NOT_SAVED)
+        elif present[name] and not run["overwrite"]:
+            actions.append(SKIPPED)
+        else:
+            actions.append(REPLACED if present[name] else WRITTEN)
+            present[name] = True
+    return actions
+
+
+def _run_features(run: dict, centres) -> tuple[list[str], list | None]:
+    clustering = bool(run["clustering"])
+    return feature_columns(clustering), centres if clustering else None
+
+
+def _execute_runs(spark: SparkSession, tables: ClickTables, store: ModelStore, runs: list[dict],
+                  validate_runs: bool) -> tuple[list[str], list[tuple]]:
+    """Validate (optionally) and store every run; all fits share one training table.
+
+    Gradient-descent fits of every run and fold advance together, one pass
+    over the table per iteration; other models are fitted one by one.
+    """
+    actions = _plan_actions(store, runs)
+    if not runs:
+        return actions, []
+    rows, centres = _segmented_rows(tables)
+    requests, slots = [], []
+    for k, run in enumerate(runs):
+        features, run_centres = _run_features(run, centres)
+        if validate_runs:
+            for i in range(run["folds"]):
+                requests.append(FitRequest(run["model_name"], features, run["effective"], run_centres,
+                                           f"fold <> {i}"))
+                slots.append((k, i))
+        if actions[k] in (WRITTEN, REPLACED):
+            requests.append(FitRequest(run["model_name"], features, run["effective"], run_centres))
+            slots.append((k, None))
+    models = fit_all(rows, requests)
+    entries = []
+    for k, run in enumerate(runs):
+        fold_models = [(i, m) for (j, i), m in zip(slots, models) if j == k and i is not None]
+        if fold_models:
+            scores = score_folds(rows, [m for _, m in fold_models], [i for i, _ in fold_models])
+            entries += [(run["run_id"], *e) for e in job.report_entries(run["model_name"], run["effective"], scores)]
+        final = [m for (j, i), m in zip(slots, models) if j == k and i is None]
+        if final:
+            if final[0].clustering and not store.has_centres():
+                store.save_centres(centres)
+            store.save_model(final[0], overwrite=actions[k] == REPLACED)
+    rows.unpersist()
+    return actions, entries
 
 
 def save_model_if_absent(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -206,12 +260,8 @@ def save_model_if_absent(spark: SparkSession, data_dir: str, store_root: str | N
     tables = ClickTables(spark, data_dir)
     runs = _valid_runs(tables)
     store = ModelStore(spark, store_root or scratch_path(spark, "request-store"))
-    out = []
-    if runs:
-        rows, centres = _segmented_rows(tables)
-        for run in runs:
-            out.append((run["run_id"], run["model_name"], _store_run(store, run, rows, centres)))
-        rows.unpersist()
+    actions, _ = _execute_runs(spark, tables, store, runs, validate_runs=False)
+    out = [(run["run_id"], run["model_name"], action) for run, action in zip(runs, actions)]
     return spark.createDataFrame(out, "run_id int, model_name string, action string")
 
 
@@ -224,16 +274,7 @@ def run_training_requests(spark: SparkSession, data_dir: str, store_root: str |
     tables = ClickTables(spark, data_dir)
     runs = _valid_runs(tables)
     store = ModelStore(spark, store_root or scratch_path(spark, "request-store"))
-    entries = []
-    if runs:
-        rows, centres = _segmented_rows(tables)
-        for run in runs:
-            clustering = bool(run["clustering"])
-            scores = job.validate(rows, run["model_name"], feature_columns(clustering), run["effective"],
-                                  run["folds"], centres if clustering else None)
-            entries += [(run["run_id"], *e) for e in job.report_entries(run["model_name"], run["effective"], scores)]
-            _store_run(store, run, rows, centres)
-        rows.unpersist()
+    _, entries = _execute_runs(spark, tables, store, runs, validate_runs=True)
     schema = "run_id int, " + job.REPORT_SCHEMA
     report = spark.createDataFrame(entries, schema)
     path = store.root + "-report"
@@ -360,10 +401,11 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ClickTables(spark, data_dir)
     store = ModelStore(spark, scratch_path(spark, "round-trip-store"))
     rows, centres = _segmented_rows(tables)
+    features = feature_columns(True)
+    models = fit_all(rows, [FitRequest(name, features, model_parameters(name), centres) for name in MODEL_NAMES])
     test = scoring_rows(tables.scoring_clicks("drop").frame).persist(StorageLevel.MEMORY_AND_DISK)
     out = None
-    for name in MODEL_NAMES:
-        model = fit_classifier(rows, name, feature_columns(True), centres)
+    for name, model in zip(MODEL_NAMES, models):
         store.save_model(model)
         loaded = store.load_model(name)
         both = loaded.predict(model.predict(test, "result_before"), "result_after")
