@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clicksift.session import checkpoint_root
 
-# Number of hash buckets; the offset table never holds more rows than this.
+# Number of hash buckets (a power of two); the offset table never holds more rows than this.
 HASH_BUCKETS = 4096
 
 
@@ -39,12 +39,18 @@ def hash_row_index(df: DataFrame, key_cols: list[str], index_col: str = "row_ind
     by hash bucket, then hash, then the key columns, so it is the same for the
     same rows whatever their partitioning.
     """
+    if buckets & (buckets - 1):
+        raise ValueError("buckets must be a power of two")
     hash_cols = hash_cols or key_cols
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in hash_cols])
-    tagged = df.withColumns({"_h": h, "_bucket": F.pmod(h, F.lit(buckets)).cast("int")})
+    # A bit mask keeps the bucket non-nullable, so no null filter is inferred on
+    # one side of the offset join only, and both sides share one input shuffle.
+    tagged = df.withColumns({"_h": h, "_bucket": h.bitwiseAND(F.lit(buckets - 1))})
     w = Window.partitionBy("_bucket").orderBy("_h", *key_cols)
     numbered = tagged.withColumn("_rn", F.row_number().over(w))
-    offsets = _offsets(tagged.groupBy("_bucket").count(), "_bucket")
+    # Counting from the numbered rows lets both branches share one shuffle of the input.
+    counts = numbered.groupBy("_bucket").agg(F.max("_rn").alias("count"))
+    offsets = _offsets(counts, "_bucket")
     return (
         numbered.join(F.broadcast(offsets), "_bucket")
         .withColumn(index_col, (F.col("_offset") + F.col("_rn") - 1).cast("bigint"))

@@ -78,16 +78,26 @@ def _scoring_rows(tables: ClickTables) -> DataFrame:
     return feat.scoring_rows(tables.scoring_clicks("drop").frame)
 
 
-def _score_with_margins(tables: ClickTables, models) -> DataFrame:
+def _scored_scoring_rows(tables: ClickTables, models, with_margin: bool) -> DataFrame:
+    """Distinct clicks to score, scored by every model in one pass over the rows.
+
+    Each row carries one struct per model, exploded after the scan, so the
+    deduplication runs once whatever the number of models.
+    """
     rows = _scoring_rows(tables)
-    out = []
+    centres = next((m.centres for m in models if m.clustering), None)
+    if centres:
+        rows = assign_segments(rows, centres)
+    per_model = []
     for m in models:
-        scored = m.margin(rows)
-        cols = [F.lit(m.model_name).alias("model_name"), *FEATURES]
-        if m.clustering:
-            cols.append(SEGMENT_COLUMN)
-        out.append(scored.select(*cols, "margin", positive_margin(F.col("margin")).alias("result")))
-    return _union(out)
+        margin = _margin(m)
+        fields = [F.lit(m.model_name).alias("model_name"), F.lit(m.clustering).alias("clustering")]
+        if with_margin:
+            fields.append(margin.alias("margin"))
+        fields.append(positive_margin(margin).alias("result"))
+        per_model.append(F.struct(*fields))
+    keep = list(FEATURES) + ([SEGMENT_COLUMN] if centres else [])
+    return rows.select(*keep, F.explode(F.array(*per_model)).alias("m")).select(*keep, "m.*")
 
 
 def score_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,25 +105,22 @@ def score_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ClickTables(spark, data_dir)
     models = [m for m in tables.saved_linear_models()
               if m.model_name in ("LRlbfgs", "LRsgd") and m.clustering]
-    return _score_with_margins(tables, models)
+    return _scored_scoring_rows(tables, models, True).select(
+        "model_name", *FEATURES, SEGMENT_COLUMN, "margin", "result")
 
 
 def score_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct clicks scored by the saved support vector model with the segment."""
     tables = ClickTables(spark, data_dir)
-    return _score_with_margins(tables, [tables.saved_linear_model("SVM", True)]).drop("model_name")
+    return _scored_scoring_rows(tables, [tables.saved_linear_model("SVM", True)], True).select(
+        *FEATURES, SEGMENT_COLUMN, "margin", "result")
 
 
 def score_test_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct clicks scored by every saved linear model, with and without the segment."""
     tables = ClickTables(spark, data_dir)
-    rows = _scoring_rows(tables)
-    out = []
-    for m in tables.saved_linear_models():
-        scored = m.predict(rows)
-        out.append(scored.select(F.lit(m.model_name).alias("model_name"),
-                                 F.lit(m.clustering).alias("clustering"), *FEATURES, "result"))
-    return _union(out)
+    return _scored_scoring_rows(tables, tables.saved_linear_models(), False).select(
+        "model_name", "clustering", *FEATURES, "result")
 
 
 def score_per_click(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
