@@ -100,28 +100,31 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row health check: sizes of both click logs before and after deduplication."""
+    """One-row health check: sizes of both click logs before and after deduplication.
+
+    Each log is read once: clicks are first grouped by their distinct
+    (features, label) row, with rows lacking a click time kept as their own
+    group, and every count comes from one aggregate over those groups.
+    """
     tables = ClickTables(spark, data_dir)
-    train = feat.with_time_features(
-        tables.table("train_clicks").select(*CODE_COLUMNS, "click_time", LABEL))
-    clicks = train.agg(
-        F.count("click_time").alias("n_clicks"),
-        F.sum(F.when(F.col("click_time").isNull(), 1).otherwise(0)).cast("bigint").alias("n_null_time"),
-        F.sum(F.when(F.col("click_time").isNotNull() & (F.col(LABEL) == 1), 1).otherwise(0))
-        .cast("bigint").alias("n_positive"))
-    rows = feat.training_rows(train.filter(F.col("click_time").isNotNull()))
-    row_counts = rows.agg(
-        F.count(F.lit(1)).alias("n_training_rows"),
-        F.sum(F.when(F.col(LABEL) == 1, 1).otherwise(0)).cast("bigint").alias("n_positive_training_rows"),
-        F.count_distinct("weekday", "hour").alias("n_cells"))
-    test = tables.table("test_clicks").filter(F.col("click_time").isNotNull())
-    test = feat.with_time_features(test.select(*CODE_COLUMNS, "click_time"))
-    n_scoring_clicks = test.agg(F.count(F.lit(1)).alias("n_scoring_clicks"))
-    n_scoring_rows = feat.scoring_rows(test).agg(F.count(F.lit(1)).alias("n_scoring_rows"))
+    has_time = F.col("click_time").isNotNull()
+    train = feat.with_time_features(tables.table("train_clicks").select(*CODE_COLUMNS, "click_time", LABEL))
+    groups = train.groupBy(has_time.alias("timed"), *FEATURES, LABEL).agg(F.count(F.lit(1)).alias("k"))
+    timed, positive = F.col("timed"), F.col(LABEL) == 1
+    train_part = groups.agg(
+        F.sum(F.when(timed, F.col("k")).otherwise(0)).alias("n_clicks"),
+        F.sum(F.when(~timed, F.col("k")).otherwise(0)).alias("n_null_time"),
+        F.sum(F.when(timed & positive, F.col("k")).otherwise(0)).alias("n_positive"),
+        F.count(F.when(timed, 1)).alias("n_training_rows"),
+        F.count(F.when(timed & positive, 1)).alias("n_positive_training_rows"),
+        F.count_distinct(F.when(timed, F.struct("weekday", "hour"))).alias("n_cells"),
+    )
+    test = feat.with_time_features(tables.table("test_clicks").select(*CODE_COLUMNS, "click_time")
+                                   .filter(has_time))
+    test_part = test.groupBy(*FEATURES).agg(F.count(F.lit(1)).alias("k")).agg(
+        F.sum("k").alias("n_scoring_clicks"), F.count(F.lit(1)).alias("n_scoring_rows"))
     # Each part is a one-row aggregate; only those single rows reach the driver.
-    values = {}
-    for part in (clicks, row_counts, n_scoring_clicks, n_scoring_rows):
-        values.update(part.first().asDict())
+    values = {**train_part.first().asDict(), **test_part.first().asDict()}
     cols = ["n_clicks", "n_null_time", "n_positive", "n_training_rows", "n_positive_training_rows",
             "n_scoring_clicks", "n_scoring_rows", "n_cells"]
     row = tuple(int(values[c] or 0) for c in cols)

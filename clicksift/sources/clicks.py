@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clicksift.config import CLICK_TYPES, CODE_COLUMNS, LABEL, REQUIRED_CLICK_COLUMNS
@@ -28,10 +28,22 @@ class InvalidClicksError(ValueError):
 
 @dataclass
 class ClickInput:
-    """Clicks ready for feature derivation, and how many rows were left out."""
+    """Clicks ready for feature derivation, and how many rows were left out.
+
+    In drop mode the count is observed while the job's own first action
+    scans the input, so reading it costs no extra pass; ``n_dropped`` is
+    available once an action on ``frame`` has run.
+    """
 
     frame: DataFrame
-    n_dropped: int
+    counted: int | None = None
+    observation: Observation | None = None
+
+    @property
+    def n_dropped(self) -> int:
+        if self.counted is not None:
+            return self.counted
+        return int(self.observation.get["n_dropped"] or 0)
 
 
 def _normalise_names(df: DataFrame) -> DataFrame:
@@ -85,13 +97,17 @@ def require_valid_times(df: DataFrame, on_invalid: str = "error",
     bad = F.lit(False)
     for c in present:
         bad = bad | F.col(c).isNull()
-    n_bad = df.filter(bad).count()
-    if n_bad and on_invalid == "error":
-        raise InvalidClicksError(
-            f"{n_bad} clicks have a missing or invalid click_time or code; "
-            "pass on_invalid='drop' to leave them out"
-        )
-    return ClickInput(df.filter(~bad), n_bad)
+    if on_invalid == "error":
+        n_bad = df.filter(bad).count()
+        if n_bad:
+            raise InvalidClicksError(
+                f"{n_bad} clicks have a missing or invalid click_time or code; "
+                "pass on_invalid='drop' to leave them out"
+            )
+        return ClickInput(df, counted=0)
+    observation = Observation()
+    observed = df.observe(observation, F.count(F.when(bad, 1)).alias("n_dropped"))
+    return ClickInput(observed.filter(~bad), observation=observation)
 
 
 def read_training_clicks(spark: SparkSession, path: str | list[str], fmt: str = "parquet",

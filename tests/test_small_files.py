@@ -81,7 +81,7 @@ def test_missing_click_time_fails_unless_dropped(spark, scratch):
     with pytest.raises(InvalidClicksError, match="2 clicks"):
         read_training_clicks(spark, path, fmt="csv")
     dropped = read_training_clicks(spark, path, fmt="csv", on_invalid="drop")
-    assert dropped.n_dropped == 2 and dropped.frame.count() == 5
+    assert dropped.frame.count() == 5 and dropped.n_dropped == 2
 
 
 def test_unknown_model_is_refused_before_reading(spark, scratch):
