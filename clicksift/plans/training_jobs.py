@@ -324,8 +324,9 @@ def _fit_on_all(tables: ClickTables, model_name: str, overrides: dict | None = N
 def fit_lr_sgd(spark: SparkSession, data_dir: str, iterations: int = 5) -> DataFrame:
     """Logistic weights by full-batch gradient descent (L2 0.1, step 0.1, no intercept).
 
-    Raw codes make late iterations sensitive to summation order, so the
-    registered run stops at five iterations, where values are reproducible.
+    Raw codes make late iterations sensitive to summation order, so this job
+    stops at five iterations by default, where values are reproducible; the
+    classifier's own default stays at 100.
     """
     tables = ClickTables(spark, data_dir)
     rows, model = _fit_on_all(tables, "LRsgd", {"iterations": iterations})
