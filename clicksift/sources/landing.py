@@ -98,9 +98,12 @@ def classified_lines(lines: DataFrame, headers: DataFrame | None = None) -> Data
     if headers is None:
         headers = landed_headers(lines)
     data = lines.filter((F.col("line_no") > 1) & is_csv_name("file_name"))
-    joined = join_bounded(data, headers, ["file_name"], "inner", salt_source=F.col("line_no"))
+    # Split before the header join: the split depends on the line alone, and a
+    # filter on the result pushed into the join then reads it as a column
+    # instead of repeating the split for every value it checks.
     text = strip_carriage_return(F.col("line"))
-    staged = joined.withColumns({"_fields": csv_fields(text), "_blank": text == F.lit("")})
+    data = data.withColumns({"_fields": csv_fields(text), "_blank": text == F.lit("")})
+    staged = join_bounded(data, headers, ["file_name"], "inner", salt_source=F.col("line_no"))
     staged = staged.withColumns({f"_raw_{c}": _field(F.col("_fields"), c) for c in LOOKUP_COLUMNS}) \
         .withColumn("count_ok", F.size("_fields") == F.col("n_fields"))
     label_text = F.trim(F.col(f"_raw_{LABEL}"))
