@@ -10,25 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksift.config import DEFAULT_MODEL, FEATURES, LABEL, LINEAR_MODELS, SEGMENT_COLUMN, check_model_name
+from clicksift.config import DEFAULT_MODEL, FEATURES, LABEL, SEGMENT_COLUMN, check_model_name
 from clicksift.functions.linear import linear_margin, positive_margin
 from clicksift.operators import features as feat
 from clicksift.operators.evaluation import tag_outcomes
 from clicksift.operators.segments import assign_segments
 from clicksift.plans.catalog import ClickTables
-from clicksift.plans.scoring import number_rows, score_clicks, score_each_click, score_file as score_file_job
+from clicksift.plans.scoring import score_clicks, score_each_click, score_file as score_file_job
 from clicksift.session import scratch_path
 from clicksift.sources.predictions import read_predictions_csv
 from clicksift.sources.predictions import write_predictions_csv as write_csv
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows scored with the saved default model, tagged Yes/No against the label."""
     tables = ClickTables(spark, data_dir)
