@@ -117,7 +117,9 @@ def click_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(timed & positive, F.col("k")).otherwise(0)).alias("n_positive"),
         F.count(F.when(timed, 1)).alias("n_training_rows"),
         F.count(F.when(timed & positive, 1)).alias("n_positive_training_rows"),
-        F.count_distinct(F.when(timed, F.struct("weekday", "hour"))).alias("n_cells"),
+        # At most 7 x 24 cell numbers: a bounded set, and no row-duplicating rewrite
+        # that a distinct count beside other aggregates would bring.
+        F.size(F.collect_set(F.when(timed, F.col("weekday") * 24 + F.col("hour")))).alias("n_cells"),
     )
     test = feat.with_time_features(tables.table("test_clicks").select(*CODE_COLUMNS, "click_time")
                                    .filter(has_time))
