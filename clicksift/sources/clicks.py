@@ -83,6 +83,20 @@ def bind_clicks(df: DataFrame, columns: tuple[str, ...], from_text: bool = False
     return df.select(*[_typed_column(df, c, from_text) for c in wanted])
 
 
+def _read_bound(spark: SparkSession, path: str | list[str], fmt: str, columns: tuple[str, ...],
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Read one path, or several, binding each path's own header by name.
+
+    Several paths (files or folders whose files share a header) are read one
+    by one and concatenated by column name with every row kept, so files may
+    order or spell their columns differently.
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    frames = [bind_clicks(read_click_frame(spark, p, fmt), columns, from_text=(fmt == "csv"), keep=keep)
+              for p in paths]
+    return union_click_files(frames)
+
+
 def require_valid_times(df: DataFrame, on_invalid: str = "error",
                         required: tuple[str, ...] = REQUIRED_CLICK_COLUMNS) -> ClickInput:
     """Leave out clicks with a missing click_time (or other required value).
@@ -116,8 +130,7 @@ def read_training_clicks(spark: SparkSession, path: str | list[str], fmt: str =
 
     ``attributed_time`` is not read. Repeated rows stay repeated.
     """
-    raw = read_click_frame(spark, path, fmt)
-    clicks = bind_clicks(raw, TRAINING_COLUMNS, from_text=(fmt == "csv"))
+    clicks = _read_bound(spark, path, fmt, TRAINING_COLUMNS)
     return require_valid_times(clicks, on_invalid, REQUIRED_CLICK_COLUMNS + (LABEL,))
 
 
@@ -128,9 +141,8 @@ def read_scoring_clicks(spark: SparkSession, path: str | list[str], fmt: str = "
     ``click_id`` is dropped unless ``keep_click_id`` is set, so clicks that
     differ only in their id become repeated rows.
     """
-    raw = read_click_frame(spark, path, fmt)
     keep = ("click_id",) if keep_click_id else ()
-    clicks = bind_clicks(raw, SCORING_COLUMNS, from_text=(fmt == "csv"), keep=keep)
+    clicks = _read_bound(spark, path, fmt, SCORING_COLUMNS, keep)
     return require_valid_times(clicks, on_invalid)
 
 

@@ -87,3 +87,20 @@ def test_missing_click_time_fails_unless_dropped(spark, scratch):
 def test_unknown_model_is_refused_before_reading(spark, scratch):
     with pytest.raises(ValueError):
         score_file(None, ModelStore(spark, scratch), "XGB")
+
+
+def test_several_training_files_are_read_together(spark, scratch):
+    first = write(scratch, "part1.csv", TRAINING)
+    # The same clicks again, columns in another order, plus one more click.
+    lines = TRAINING.strip().splitlines()
+    header = lines[0].split(",")
+    order = [7, 0, 5, 1, 2, 3, 4, 6]
+    moved = [",".join(header[i] for i in order)]
+    for line in lines[1:]:
+        values = line.split(",")
+        moved.append(",".join(values[i] for i in order))
+    moved.append("1,404,2026-02-09 10:00:00,1,1,1,1,")
+    second = write(scratch, "part2.csv", "\n".join(moved) + "\n")
+    clicks = read_training_clicks(spark, [first, second], fmt="csv").frame
+    assert clicks.count() == 11
+    assert training_rows(clicks).count() == 5
