@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import copy
 import json
+import warnings
 
 # Click columns that carry the coded identifiers, in feature order.
 CODE_COLUMNS = ("ip", "app", "device", "os", "channel")
@@ -83,13 +84,28 @@ def effective_parameters(model_name: str, overrides: dict | str | None = None) -
     check_model_name(model_name)
     params = copy.deepcopy(DEFAULT_PARAMETERS[model_name])
     if isinstance(overrides, str):
-        overrides = json.loads(overrides) if overrides.strip() else None
+        overrides = parse_overrides(overrides)
     for key, value in (overrides or {}).items():
         if key in params:
             params[key] = value
     return params
 
 
+def parse_overrides(text: str | None) -> dict:
+    """Overrides given as JSON text; text that is not a JSON object gives none."""
+    if not text or not text.strip():
+        return {}
+    try:
+        parsed = json.loads(text)
+    except ValueError:
+        warnings.warn(f"ignoring parameter overrides that are not JSON: {text[:80]!r}")
+        return {}
+    if not isinstance(parsed, dict):
+        warnings.warn(f"ignoring parameter overrides that are not a JSON object: {text[:80]!r}")
+        return {}
+    return parsed
+
+
 def parameters_json(params: dict) -> str:
     """Parameters as the JSON text recorded in validation reports."""
     return json.dumps(params, sort_keys=False)

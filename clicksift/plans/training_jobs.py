@@ -9,8 +9,6 @@ fits in it.
 
 from __future__ import annotations
 
-import json
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,13 +154,6 @@ def _check_run(run: dict) -> tuple[int | None, str | None]:
         return folds, f"unknown model name {run['model_name']!r}"
     if not 1 <= folds <= N_FOLDS:
         return folds, f"folds_to_run must lie in 1-{N_FOLDS}"
-    if run.get("params"):
-        try:
-            parsed = json.loads(run["params"])
-        except ValueError:
-            return folds, "params is not valid JSON"
-        if not isinstance(parsed, dict):
-            return folds, "params is not a JSON object"
     return folds, None
 
 
