@@ -121,14 +121,18 @@ class ClickModel:
             "extra": self.extra,
         }
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model under ``path`` (any Hadoop-compatible file system)."""
+    def save(self, spark: SparkSession, path: str, replace: bool = False) -> None:
+        """Write the model under ``path`` (any Hadoop-compatible file system).
+
+        A model already at ``path`` is an error unless ``replace`` is set.
+        """
         meta = json.dumps(self._meta())
         schema = StructType([StructField("meta", StringType(), False)])
-        spark.createDataFrame([(meta,)], schema).coalesce(1).write.mode("overwrite") \
-            .json(os.path.join(path, "meta"))
+        spark.createDataFrame([(meta,)], schema).coalesce(1).write \
+            .mode("overwrite" if replace else "errorifexists").json(os.path.join(path, "meta"))
         if self.ensemble is not None:
-            self.ensemble.write().overwrite().save(os.path.join(path, "ensemble"))
+            writer = self.ensemble.write()
+            (writer.overwrite() if replace else writer).save(os.path.join(path, "ensemble"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ClickModel":

@@ -78,5 +78,5 @@ class ModelStore:
         exists = self.has_model(model.model_name)
         if exists and not overwrite:
             return SKIPPED
-        model.save(self.spark, self.model_path(model.model_name))
+        model.save(self.spark, self.model_path(model.model_name), replace=exists)
         return REPLACED if exists else WRITTEN

@@ -56,7 +56,7 @@ def quarantine_landed_rows(spark: SparkSession, data_dir: str, output_path: str
     """
     quarantined = landing.quarantined_lines(landing.classified_lines(_lines(spark, data_dir)))
     output_path = output_path or scratch_path(spark, "quarantine")
-    quarantined.write.mode("overwrite").parquet(output_path)
+    quarantined.write.parquet(output_path)
     return spark.read.parquet(output_path)
 
 
@@ -75,17 +75,19 @@ def union_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_folder_with(models: list[ClickModel], lines: DataFrame, output_root: str,
-                      quarantine_path: str | None = None) -> DataFrame:
+                      quarantine_path: str | None = None, replace_quarantine: bool = False) -> DataFrame:
     """Score each accepted upload with each model; one CSV output per file and model.
 
     The uploads are parsed once for all models. Output goes to
     ``<output_root>/output_name=<file>_<model>_predicted.csv/``; rerunning
-    replaces exactly the outputs being written (dynamic partition overwrite).
+    replaces exactly the per-file outputs being written (dynamic partition
+    overwrite) and leaves every other file's output as it is.
     """
     headers = landing.landed_headers(lines)
     classified = landing.classified_lines(lines, headers).persist(StorageLevel.MEMORY_AND_DISK)
     if quarantine_path:
-        landing.quarantined_lines(classified).write.mode("overwrite").parquet(quarantine_path)
+        mode = "overwrite" if replace_quarantine else "errorifexists"
+        landing.quarantined_lines(classified).write.mode(mode).parquet(quarantine_path)
     per_file = landing.scoring_rows_per_file(landing.parsed_clicks(classified))
     outputs = []
     for model in models:
@@ -98,7 +100,7 @@ def score_folder_with(models: list[ClickModel], lines: DataFrame, output_root: s
     for o in outputs[1:]:
         out = out.unionByName(o)
     try:
-        write_predictions_csv(out.drop("model_name"), output_root, partition_by="output_name")
+        write_predictions_csv(out.drop("model_name"), output_root, partition_by="output_name", replace=True)
     finally:
         classified.unpersist()
     return read_predictions_csv(lines.sparkSession, output_root)

@@ -133,13 +133,16 @@ def _stored_default(tables: ClickTables, model_name: str, clustering: bool):
 
 def score_file(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL,
                output_path: str | None = None) -> DataFrame:
-    """Score the clicks with the stored model by name and write the predictions CSV folder."""
+    """Score the clicks with the stored model by name and write the predictions CSV folder.
+
+    The folder (a fresh one unless given) is replaced if it exists.
+    """
     check_model_name(model_name)
     tables = ClickTables(spark, data_dir)
     store = _stored_default(tables, model_name, True)
     clicks = tables.scoring_clicks("drop").frame
     output_path = output_path or scratch_path(spark, "predictions")
-    score_file_job(clicks, store, model_name, output_path)
+    score_file_job(clicks, store, model_name, output_path, replace=True)
     return read_predictions_csv(spark, output_path)
 
 
@@ -166,7 +169,7 @@ def write_predictions_csv(spark: SparkSession, data_dir: str, output_path: str |
     model = tables.saved_linear_model(DEFAULT_MODEL, True)
     predictions = score_clicks(tables.scoring_clicks("drop").frame, model)
     output_path = output_path or scratch_path(spark, "predictions")
-    write_csv(predictions, output_path)
+    write_csv(predictions, output_path, replace=True)
     # A second run replaces the folder rather than adding to it.
-    write_csv(predictions, output_path)
+    write_csv(predictions, output_path, replace=True)
     return read_predictions_csv(spark, output_path)

@@ -118,7 +118,7 @@ def train(spark: SparkSession, clicks: DataFrame, store: ModelStore | None = Non
     scores = validate(rows, model_name, features, params, folds, centres)
     report = spark.createDataFrame(report_entries(model_name, params, scores), REPORT_SCHEMA)
     if report_path:
-        report.coalesce(1).write.mode("overwrite").json(report_path)
+        report.coalesce(1).write.json(report_path)
     action, model = NOT_SAVED, None
     if save_model and store is not None:
         if store.has_model(model_name) and not overwrite:

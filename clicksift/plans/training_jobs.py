@@ -134,7 +134,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     rows.unpersist()
     report = spark.createDataFrame(entries, job.REPORT_SCHEMA)
     path = scratch_path(spark, "model-comparison")
-    report.coalesce(1).write.mode("overwrite").json(path)
+    report.coalesce(1).write.json(path)
     return spark.read.schema(job.REPORT_SCHEMA).json(path)
 
 
@@ -269,7 +269,7 @@ def run_training_requests(spark: SparkSession, data_dir: str, store_root: str |
     schema = "run_id int, " + job.REPORT_SCHEMA
     report = spark.createDataFrame(entries, schema)
     path = store.root + "-report"
-    report.coalesce(1).write.mode("overwrite").json(path)
+    report.coalesce(1).write.json(path)
     return spark.read.schema(schema).json(path)
 
 
@@ -295,7 +295,7 @@ def train_and_score_test(spark: SparkSession, data_dir: str, output_path: str |
     model = store.load_model(DEFAULT_MODEL)
     predictions = score_clicks(tables.scoring_clicks("drop").frame, model)
     output_path = output_path or scratch_path(spark, "predictions")
-    write_predictions_csv(predictions, output_path)
+    write_predictions_csv(predictions, output_path, replace=True)
     return read_predictions_csv(spark, output_path)
 
 

@@ -47,6 +47,7 @@ def _start(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool)
 def ingest_batch(batch: DataFrame, batch_id: int, output_root: str) -> None:
     """Parse one micro-batch of whole uploads into clicks and quarantined lines."""
     classified = landing.classified_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    # A replayed batch replaces what its failed attempt wrote: the batch folders belong to this job.
     try:
         landing.parsed_clicks(classified).write.mode("overwrite") \
             .parquet(os.path.join(output_root, "clicks", f"batch={batch_id}"))
@@ -73,8 +74,10 @@ def read_ingested(spark: SparkSession, output_root: str) -> tuple[DataFrame, Dat
 
 def score_batch(batch: DataFrame, batch_id: int, model: ClickModel, output_root: str) -> None:
     """Score the whole uploads of one micro-batch, one output folder per upload."""
+    # A replayed batch replaces what its failed attempt wrote: the batch folders belong to this job.
     score_folder_with([model], batch, os.path.join(output_root, "predictions"),
-                      quarantine_path=os.path.join(output_root, "quarantine", f"batch={batch_id}"))
+                      quarantine_path=os.path.join(output_root, "quarantine", f"batch={batch_id}"),
+                      replace_quarantine=True)
 
 
 def start_scoring(spark: SparkSession, source_dir: str, model: ClickModel, output_root: str,
