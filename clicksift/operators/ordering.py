@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from clicksift.session import checkpoint_root
 
-# Number of hash buckets (a power of two); the offset table never holds more rows than this.
-HASH_BUCKETS = 4096
+# Number of hash buckets (a power of two); the offset table never holds more rows than
+# this (about 1 MB to broadcast), and at 10^11 rows a bucket still holds only ~1.5 million.
+HASH_BUCKETS = 65536
 
 
 def _offsets(counts: DataFrame, bucket: str) -> DataFrame:
