@@ -60,8 +60,9 @@ def landed_headers(lines: DataFrame) -> DataFrame:
     """
     accepted = lines.filter(is_csv_name("file_name"))
     files = accepted.select("file_name").distinct()
+    # One header per file even if line 1 was stored twice (one row per file: cheap).
     heads = accepted.filter(F.col("line_no") == 1).select(
-        "file_name", _header_names(F.col("line")).alias("columns"))
+        "file_name", _header_names(F.col("line")).alias("columns")).dropDuplicates(["file_name"])
     heads = files.join(heads, "file_name", "left").withColumn(
         "columns", F.coalesce("columns", F.array().cast("array<string>")))
     required = F.array(*[F.lit(c) for c in sorted(REQUIRED_CLICK_COLUMNS)])
