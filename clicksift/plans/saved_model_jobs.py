@@ -173,3 +173,16 @@ def write_predictions_csv(spark: SparkSession, data_dir: str, output_path: str |
     # A second run replaces the folder rather than adding to it.
     write_csv(predictions, output_path, replace=True)
     return read_predictions_csv(spark, output_path)
+
+
+def prediction_rate_by_cell(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
+    """Share of distinct clicks to score that the saved model predicts as attributed, per
+    weekday-hour cell, with the cell's time segment: a check of where the model fires."""
+    check_model_name(model_name)
+    tables = ClickTables(spark, data_dir)
+    model = tables.saved_linear_model(model_name, True)
+    scored = model.predict(_scoring_rows(tables))
+    cells = scored.groupBy("weekday", "hour", SEGMENT_COLUMN).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("result").cast("bigint").alias("n_predicted"))
+    return cells.select("weekday", "hour", F.col(SEGMENT_COLUMN).alias("centre_id"), "n_rows", "n_predicted",
+                        (F.col("n_predicted") / F.col("n_rows")).alias("rate"))
