@@ -2,7 +2,7 @@
 
     python -m clicksift train --clicks train.csv --format csv --store /models --model RF --folds 3
     python -m clicksift score --clicks test.csv --format csv --store /models --model RF --out /pred
-    python -m clicksift score-folder --lines landed_lines.parquet --store /models --out /pred
+    python -m clicksift score-folder --folder /uploads --store /models --out /pred
 
 Paths may be on any file system Spark can reach. The session's
 ``spark.checkpoint.dir`` should name a shared folder.
@@ -20,6 +20,7 @@ from clicksift.plans.scoring import score_each_click, score_file
 from clicksift.plans.training import train
 from clicksift.session import build_session
 from clicksift.sources.clicks import read_scoring_clicks, read_training_clicks
+from clicksift.sources.landing_folder import read_landing_folder
 from clicksift.sources.predictions import write_predictions_csv
 
 
@@ -51,7 +52,9 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--on-invalid", default="error", choices=["error", "drop"])
 
     f = sub.add_parser("score-folder", help="score each accepted upload, one output per file")
-    f.add_argument("--lines", required=True, help="parquet table of upload lines")
+    source = f.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lines", help="parquet table of upload lines")
+    source.add_argument("--folder", help="folder of uploaded text files")
     f.add_argument("--store", required=True)
     f.add_argument("--model", default=DEFAULT_MODEL)
     f.add_argument("--out", required=True)
@@ -80,7 +83,10 @@ def main(argv: list[str] | None = None) -> None:
         else:
             score_file(clicks, store, args.model, args.out, replace=args.replace)
     else:
-        lines = spark.read.parquet(args.lines).select("file_name", "line_no", "line", "arrived_at")
+        if args.folder:
+            lines = read_landing_folder(spark, args.folder)
+        else:
+            lines = spark.read.parquet(args.lines).select("file_name", "line_no", "line", "arrived_at")
         score_folder_with([store.load_model(args.model)], lines, args.out, args.quarantine)
 
 
