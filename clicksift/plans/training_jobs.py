@@ -333,13 +333,21 @@ def fit_svm_sgd(spark: SparkSession, data_dir: str, iterations: int = 100) -> Da
     return _weights_frame(spark, model)
 
 
-def fit_lr_sgd_minibatch(spark: SparkSession, data_dir: str, fraction: float = 0.5,
-                         iterations: int = 20) -> DataFrame:
-    """Logistic weights by gradient descent on a seeded random share of rows per iteration."""
+def fit_lr_sgd_minibatch(spark: SparkSession, data_dir: str, fraction: float = 0.5) -> DataFrame:
+    """Logistic and SVM weights by gradient descent on a seeded random share of rows per iteration.
+
+    Both models keep their default settings apart from ``miniBatchFraction``
+    and advance together, one pass over the training table per iteration.
+    """
     tables = ClickTables(spark, data_dir)
-    rows, model = _fit_on_all(tables, "LRsgd", {"iterations": iterations, "miniBatchFraction": fraction})
+    rows, centres = _segmented_rows(tables)
+    features = feature_columns(True)
+    names = ["LRsgd", "SVM"]
+    models = fit_all(rows, [FitRequest(name, features, model_parameters(name, {"miniBatchFraction": fraction}),
+                                       centres) for name in names])
     rows.unpersist()
-    return _weights_frame(spark, model)
+    out = [(m.model_name, i, f, float(w)) for m in models for i, (f, w) in enumerate(zip(m.features, m.weights))]
+    return spark.createDataFrame(out, "model_name string, " + WEIGHT_SCHEMA)
 
 
 def fit_lr_lbfgs(spark: SparkSession, data_dir: str) -> DataFrame:
