@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicksift.config import LINEAR_MODELS, SEGMENT_COLUMN
+from clicksift.config import FEATURES, LINEAR_MODELS, SEGMENT_COLUMN
 from clicksift.ml.model import ClickModel
 from clicksift.ml.store import ModelStore
 from clicksift.operators.segments import Centre, centres_from_frame
@@ -52,7 +52,7 @@ class ClickTables:
         for r in sorted(rows, key=lambda r: (r["model_name"], r["clustering"])):
             if r["model_name"] not in LINEAR_MODELS:
                 raise ValueError(f"saved weights for a non-linear model {r['model_name']!r}")
-            features = ["ip", "app", "device", "os", "channel", "weekday", "hour"]
+            features = list(FEATURES)
             if r["clustering"]:
                 centres = centres or self.saved_centres()
                 features.append(SEGMENT_COLUMN)
