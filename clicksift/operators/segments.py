@@ -97,26 +97,29 @@ def cell_counts(rows: DataFrame) -> DataFrame:
 def fit_centres(rows: DataFrame, k: int = KMEANS_PARAMETERS["k"],
                 max_iter: int = KMEANS_PARAMETERS["maxIterations"],
                 seed: int = KMEANS_PARAMETERS["seed"],
-                tol: float = KMEANS_PARAMETERS["epsilon"]) -> list[Centre]:
+                tol: float = KMEANS_PARAMETERS["epsilon"], cells: DataFrame | None = None) -> list[Centre]:
     """Fit Euclidean k-means with a random start on the (weekday, hour) of ``rows``.
 
     Each row counts once; centres are renumbered 0, 1, ... in ascending
     (weekday, hour) order, so the segment id does not depend on the start.
+    ``cells`` may pass ``cell_counts(rows)`` already computed.
     """
     if not 1 <= k <= MAX_CENTRES:
         raise ValueError(f"k must lie in 1-{MAX_CENTRES}")
-    cells = cell_counts(rows).withColumn("n_points", F.col("n_points").cast("double"))
-    points = VectorAssembler(inputCols=["weekday", "hour"], outputCol="point").transform(cells)
+    cells = cell_counts(rows) if cells is None else cells
+    weighted = cells.withColumn("n_points", F.col("n_points").cast("double"))
+    points = VectorAssembler(inputCols=["weekday", "hour"], outputCol="point").transform(weighted)
     model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, initMode="random",
                    featuresCol="point", weightCol="n_points").fit(points)
     found = sorted((float(v[0]), float(v[1])) for v in model.clusterCenters())
     return [Centre(i, wd, hr) for i, (wd, hr) in enumerate(found)]
 
 
-def centre_membership(rows: DataFrame, centres: list[Centre]) -> DataFrame:
+def centre_membership(rows: DataFrame, centres: list[Centre], cells: DataFrame | None = None) -> DataFrame:
     """Per centre: its position and the number of rows nearest to it."""
     spark = rows.sparkSession
-    assigned = assign_segments(cell_counts(rows), centres, "centre_id")
+    cells = cell_counts(rows) if cells is None else cells
+    assigned = assign_segments(cells, centres, "centre_id")
     counts = assigned.groupBy("centre_id").agg(F.sum("n_points").cast("bigint").alias("n_points"))
     return (
         centres_frame(spark, centres)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicksift.config import FEATURES, LABEL, SEGMENT_COLUMN
 from clicksift.ml.store import ModelStore
 from clicksift.operators import features as feat
-from clicksift.operators.segments import assign_segments, centre_membership
+from clicksift.operators.segments import assign_segments, cell_counts, centre_membership
 from clicksift.plans.catalog import ClickTables
 from clicksift.plans.training import resolve_centres
 from clicksift.session import scratch_path
@@ -43,7 +43,9 @@ def fit_time_clusters(spark: SparkSession, data_dir: str, store_root: str | None
     tables = ClickTables(spark, data_dir)
     store = ModelStore(spark, store_root or scratch_path(spark, "segment-fit"))
     rows = feat.training_rows(tables.training_clicks("drop").frame).select("weekday", "hour")
-    centres = resolve_centres(store, rows, save=True)
-    return centre_membership(rows, centres).select(
+    # At most 168 cells: computed once, kept for the fit and the membership count.
+    cells = cell_counts(rows).cache()
+    centres = resolve_centres(store, rows, save=True, cells=cells)
+    return centre_membership(rows, centres, cells).select(
         F.col("centre_id").cast("int"), F.col("weekday").cast("double"),
         F.col("hour").cast("double"), F.col("n_points").cast("bigint"))

@@ -46,11 +46,12 @@ def with_folds(rows: DataFrame) -> DataFrame:
                           n_folds=N_FOLDS, seed=FOLD_SEED)
 
 
-def resolve_centres(store: ModelStore | None, rows: DataFrame, save: bool) -> list[Centre]:
+def resolve_centres(store: ModelStore | None, rows: DataFrame, save: bool,
+                    cells: DataFrame | None = None) -> list[Centre]:
     """Stored centres if there are any; otherwise fit them, storing them when ``save``."""
     if store is not None and store.has_centres():
         return store.load_centres()
-    centres = fit_centres(rows)
+    centres = fit_centres(rows, cells=cells)
     if save and store is not None:
         store.save_centres(centres)
     return centres
