@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -63,24 +64,39 @@ class FitRequest:
     row_filter: str | None = None
 
 
-def fit_all(rows: DataFrame, requests: list[FitRequest]) -> list[ClickModel]:
+def fit_all(rows: DataFrame, requests: list[FitRequest], parallel_fits: int = 4) -> list[ClickModel]:
     """Fit every request; gradient-descent fits share one pass per iteration.
 
-    Tree and quasi-Newton fits run one after another through Spark ML.
-    ``rows`` should be cached by the caller.
+    The gradient-descent lockstep and each tree or quasi-Newton fit are
+    independent Spark jobs, so up to ``parallel_fits`` of them are submitted
+    at once from a small thread pool; each fit is seeded, so the models do
+    not depend on the order in which they run. ``rows`` should be cached by
+    the caller.
     """
     out: list[ClickModel | None] = [None] * len(requests)
     descent = [i for i, r in enumerate(requests) if r.model_name in DESCENT_MODELS]
-    if descent:
+    others = [i for i, r in enumerate(requests) if r.model_name not in DESCENT_MODELS]
+
+    def fit_descent() -> None:
         specs = [descent_spec(requests[i].model_name, requests[i].features, requests[i].params,
                               requests[i].row_filter) for i in descent]
         for i, w in zip(descent, gradient_descent_many(rows, LABEL, specs)):
             r = requests[i]
             out[i] = ClickModel(r.model_name, r.features, r.params, r.centres, w)
-    for i, r in enumerate(requests):
-        if out[i] is None:
-            subset = rows if r.row_filter is None else rows.filter(F.expr(r.row_filter))
-            out[i] = fit_classifier(subset, r.model_name, r.features, r.centres, params=r.params)
+
+    def fit_one(i: int) -> None:
+        r = requests[i]
+        subset = rows if r.row_filter is None else rows.filter(F.expr(r.row_filter))
+        out[i] = fit_classifier(subset, r.model_name, r.features, r.centres, params=r.params)
+
+    tasks = ([fit_descent] if descent else []) + [lambda i=i: fit_one(i) for i in others]
+    if parallel_fits <= 1 or len(tasks) <= 1:
+        for task in tasks:
+            task()
+        return out
+    with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
     return out
 
 
