@@ -17,20 +17,42 @@ from pyspark.sql import functions as F
 from clicksift.operators.joins import join_bounded
 
 
-def read_landing_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """Every line of every file under ``folder`` as (file_name, line_no, line, arrived_at)."""
-    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", recursive).text(folder)
-           .select(F.col("value").alias("line"),
-                   F.col("_metadata.file_path").alias("_path"),
-                   F.col("_metadata.file_name").alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-                   # Rows of one split are read in file order by one task, so the
-                   # id rises by one per line within a split.
-                   F.monotonically_increasing_id().alias("_id")))
+def _text_lines(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"))
+
+
+def number_split_lines(raw: DataFrame) -> DataFrame:
+    """Line numbers for rows read from text files (with the columns of ``_text_lines``)."""
+    # Rows of one split are read in file order by one task, so the id rises by
+    # one per line within a split.
+    raw = raw.withColumn("_id", F.monotonically_increasing_id())
     splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     joined = join_bounded(raw, splits, ["_path", "_block"], salt_source=F.col("_id"))
     line_no = (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int")
     return joined.select("file_name", line_no.alias("line_no"), "line", "arrived_at")
+
+
+def read_landing_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """Every line of every file under ``folder`` as (file_name, line_no, line, arrived_at)."""
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", recursive)
+    return number_split_lines(_text_lines(reader.format("text").load(folder)))
+
+
+def landing_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of raw lines from text files as they land in ``folder``, with the split
+    columns ``number_split_lines`` needs; number them inside each micro-batch.
+
+    Files must appear whole (written elsewhere, then moved in), as for any
+    file stream source.
+    """
+    reader = spark.readStream.format("text").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return _text_lines(reader.load(folder))

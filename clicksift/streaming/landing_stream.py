@@ -1,8 +1,10 @@
 """Processing uploads continuously as they land.
 
-The landing folder receives parquet files of upload lines (``file_name``,
-``line_no``, ``line``, ``arrived_at``), every line of an upload in the same
-file. A file stream source picks up new files only; its progress lives in
+The landing folder receives either parquet files of upload lines
+(``file_name``, ``line_no``, ``line``, ``arrived_at``), every line of an
+upload in the same file, or the uploaded text files themselves
+(``start_folder_scoring``, ``start_folder_ingest``), whose lines are
+numbered inside each micro-batch. A file stream source picks up new files only; its progress lives in
 the checkpoint folder, so a stopped job resumes where it stopped and never
 reads a file twice.
 
@@ -28,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clicksift.ml.model import ClickModel
 from clicksift.plans.landing_jobs import score_folder_with
 from clicksift.sources import landing
+from clicksift.sources.landing_folder import landing_folder_stream, number_split_lines
 
 
 def landed_line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -87,3 +90,24 @@ def start_scoring(spark: SparkSession, source_dir: str, model: ClickModel, outpu
     stream = landed_line_stream(spark, source_dir, max_files_per_trigger)
     return _start(stream, lambda df, batch_id: score_batch(df, batch_id, model, output_root),
                   checkpoint_dir, available_now)
+
+
+def start_folder_scoring(spark: SparkSession, folder: str, model: ClickModel, output_root: str,
+                         checkpoint_dir: str, available_now: bool = True,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Score uploaded text files as they land in ``folder``, one predictions output per file.
+
+    Each micro-batch numbers the lines of its files (whole files, read in
+    splits) and is then scored like a batch of upload lines.
+    """
+    stream = landing_folder_stream(spark, folder, max_files_per_trigger)
+    return _start(stream, lambda df, batch_id: score_batch(number_split_lines(df), batch_id, model, output_root),
+                  checkpoint_dir, available_now)
+
+
+def start_folder_ingest(spark: SparkSession, folder: str, output_root: str, checkpoint_dir: str,
+                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Parse uploaded text files as they land into clicks and quarantined lines."""
+    stream = landing_folder_stream(spark, folder, max_files_per_trigger)
+    return _start(stream, lambda df, batch_id: ingest_batch(number_split_lines(df), batch_id, output_root),
+                  checkpoint_dir, available_now)

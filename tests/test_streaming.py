@@ -57,3 +57,26 @@ def test_scoring_stream_writes_one_output_per_upload(spark, scratch):
     assert names == ["first.csv_SVM_predicted.csv", "late.csv_SVM_predicted.csv", "second.CSV_SVM_predicted.csv"]
     assert got.count() == 3
     assert got.filter(F.col("file_name") == "first.csv").count() == 1
+
+
+def test_folder_stream_scores_new_text_files_once(spark, scratch):
+    folder, out, ckpt = (os.path.join(scratch, d) for d in ("uploads", "out", "ckpt"))
+    os.makedirs(folder)
+    model = ClickModel("SVM", list(FEATURES) + [SEGMENT_COLUMN], {}, [Centre(0, 0, 0), Centre(1, 6, 23)],
+                       [0.0, 1.0, 0.0, 0.0, 0.0, 0.0, 0.0, -1.0])
+
+    def drop(name, texts):
+        staging = os.path.join(scratch, name)
+        with open(staging, "w", newline="") as f:
+            f.write("\n".join(texts) + "\n")
+        os.replace(staging, os.path.join(folder, name))
+
+    drop(*UPLOADS[0])
+    drop(*UPLOADS[2])
+    landing_stream.start_folder_scoring(spark, folder, model, out, ckpt).awaitTermination()
+    drop(*UPLOADS[1])
+    landing_stream.start_folder_scoring(spark, folder, model, out, ckpt).awaitTermination()
+    got = read_predictions_csv(spark, os.path.join(out, "predictions"))
+    names = sorted(r[0] for r in got.select("output_name").distinct().collect())
+    assert names == ["first.csv_SVM_predicted.csv", "second.CSV_SVM_predicted.csv"]
+    assert got.count() == 2
