@@ -90,3 +90,13 @@ def test_one_bulk_file_is_salted_when_headers_are_many(lines):
     salted = join_bounded(data, headers, ["file_name"], salt_source=F.col("line_no"),
                           max_broadcast_rows=0, n_salts=4).select("file_name", "line_no").collect()
     assert sorted(broadcast) == sorted(salted)
+
+
+def test_labelled_files_missing_a_required_column_are_refused(spark):
+    # Made-up labelled upload whose header lacks click_time.
+    rows = [("bad.csv", 1, "ip,app,device,os,channel,is_attributed", ARRIVED),
+            ("bad.csv", 2, "1,2,1,13,245,0", ARRIVED)]
+    lines = spark.createDataFrame(rows, landing.LINE_SCHEMA)
+    headers = landing.landed_headers(lines)
+    with pytest.raises(ValueError, match="bad.csv"):
+        landing.labelled_clicks(landing.classified_lines(lines, headers), headers)
