@@ -19,17 +19,20 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     `links` has the columns `a` and `b`; direction, repeats and loops do not matter, and links with
     a null end are ignored. Returns `node` and `component` for the nodes of links between two
-    different nodes. In each round, nodes move to their least neighbour's least neighbour and the
-    graph shrinks to the nodes still linked, so long chains take a logarithmic number of rounds.
+    different nodes. In each round, every node points to its least neighbour, pointers are followed
+    to their ends by doubling, and the graph shrinks to the ends still linked, so that long chains
+    take a logarithmic number of steps.
     """
     edges = saved(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     labels = None
     while labels is None or not edges.isEmpty():
         both = edges.select(F.col("a").alias("node"), F.col("b").alias("next")).union(edges.select("b", "a"))
-        up = saved(both.groupBy("node").agg(F.min("next").alias("next"))
-                   .select("node", F.least("node", "next").alias("up")))
-        further = up.select(F.col("node").alias("up"), F.col("up").alias("top"))
-        moves = saved(up.join(further, "up").select("node", "top"))
+        moves = saved(both.groupBy("node").agg(F.min("next").alias("next"))
+                      .select("node", F.least("node", "next").alias("top"), F.lit(True).alias("moved")))
+        while not moves.where("moved").isEmpty():
+            further = moves.select(F.col("node").alias("top"), F.col("top").alias("end"))
+            moves = saved(moves.join(further, "top")
+                          .select("node", F.col("end").alias("top"), (F.col("end") < F.col("top")).alias("moved")))
         if labels is None:
             labels = moves.select("node", F.col("top").alias("component"))
         else:
