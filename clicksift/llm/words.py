@@ -94,14 +94,17 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
 
 
 def split_words(column: pa.Array, word_bytes: np.ndarray) -> Words:
-    """Find the maximal runs of word bytes in every text and hash them."""
+    """Find the maximal runs of word bytes in every text and hash them.
+
+    `word_bytes` may also number several kinds of word bytes from 1; a word then holds one kind.
+    """
     data, offsets = utf8(column)
-    inside = np.zeros(len(data) + 2, bool)
+    inside = np.zeros(len(data) + 2, word_bytes.dtype)
     inside[1:-1] = word_bytes[data]
-    starts = inside[1:] & ~inside[:-1]
-    ends = inside[:-1] & ~inside[1:]
+    change = inside[1:] != inside[:-1]
+    starts, ends = change & (inside[1:] != 0), change & (inside[:-1] != 0)
     cuts = offsets[1:-1]
-    joined = cuts[inside[cuts] & inside[cuts + 1]]  # a word ends where its text ends
+    joined = cuts[(inside[cuts] != 0) & (inside[cuts + 1] != 0)]  # a word ends where its text ends
     starts[joined] = ends[joined] = True
     first, last = np.flatnonzero(starts), np.flatnonzero(ends)
     total = np.zeros(len(data) + 1, np.uint64)
