@@ -54,6 +54,15 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
             .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(False))))
 
 
+def without_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: int = SIMILARITY) -> DataFrame:
+    """Keep the document with the least id of each group of near-duplicates, with all its columns.
+
+    Rows that repeat the id of a kept document stay with it, and so do documents without an id.
+    """
+    gone = near_duplicates(documents, id_column, text_column, similarity).where(F.col(id_column).isNotNull() & ~F.col("kept"))
+    return documents.join(gone.select(F.col(id_column).alias("_gone")).distinct(), F.col(id_column).cast("long") == F.col("_gone"), "left_anti")
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the `documents` table."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
