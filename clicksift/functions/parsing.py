@@ -14,11 +14,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# \z is the very end of the text; $ would also match before a final line break.
 # Sign and digits only, with surrounding spaces allowed.
-_INTEGER_PATTERN = r"^ *([+-]?[0-9]+) *$"
+_INTEGER_PATTERN = r"^ *([+-]?[0-9]+) *\z"
 
 # yyyy-MM-dd H:mm:ss with a one- or two-digit hour, surrounding spaces allowed.
-_TIME_PATTERN = r"^ *([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}) *$"
+_TIME_PATTERN = r"^ *([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}) *\z"
 
 
 def _col(c: Column | str) -> Column:

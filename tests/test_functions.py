@@ -54,3 +54,17 @@ def test_csv_name_rule_and_output_name(spark):
     assert one_column(spark, names, is_csv_name) == [True, True, True, False, False, False, True, False]
     got = one_column(spark, ["upload.CSV"], lambda c: prediction_output_name(c, "LRlbfgs"))
     assert got == ["upload.CSV_LRlbfgs_predicted.csv"]
+
+
+def test_a_trailing_line_break_is_not_part_of_a_value(spark):
+    from clicksift.functions.parsing import parse_click_time, parse_int64
+
+    rows = spark.createDataFrame([("12\r", "2026-02-09 7:05:03\r"), ("12\n", "2026-02-09 7:05:03\n")], "n string, t string")
+    assert {tuple(r) for r in rows.select(parse_int64("n"), parse_click_time("t")).collect()} == {(None, None)}
+
+
+def test_predictions_keep_spaces_around_text(spark, tmp_path):
+    from clicksift.sources.predictions import read_predictions_csv, write_predictions_csv
+
+    write_predictions_csv(spark.createDataFrame([(" lead.csv ", 1)], "file_name string, result int"), str(tmp_path / "out"))
+    assert read_predictions_csv(spark, str(tmp_path / "out")).first().file_name == " lead.csv "
