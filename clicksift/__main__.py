@@ -67,21 +67,22 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     store = ModelStore(spark, args.store)
     if args.command == "train":
-        clicks = read_training_clicks(spark, args.clicks, args.format, args.on_invalid).frame
-        result = train(spark, clicks, store, model_name=args.model, clustering=not args.no_clustering,
+        clicks = read_training_clicks(spark, args.clicks, args.format, args.on_invalid)
+        result = train(spark, clicks.frame, store, model_name=args.model, clustering=not args.no_clustering,
                        folds_to_run=args.folds, overrides=json.loads(args.params) if args.params else None,
                        save_model=not args.no_save, overwrite=args.overwrite, report_path=args.report)
         for row in result.report.collect():
             print(json.dumps(row.asDict()))
-        print(json.dumps({"action": result.action}))
+        print(json.dumps({"action": result.action, "n_dropped": clicks.n_dropped}))
     elif args.command == "score":
         clicks = read_scoring_clicks(spark, args.clicks, args.format, args.on_invalid,
-                                     keep_click_id=args.per_click).frame
+                                     keep_click_id=args.per_click)
         if args.per_click:
-            write_predictions_csv(score_each_click(clicks, store.load_model(args.model)), args.out,
+            write_predictions_csv(score_each_click(clicks.frame, store.load_model(args.model)), args.out,
                                   replace=args.replace)
         else:
-            score_file(clicks, store, args.model, args.out, replace=args.replace)
+            score_file(clicks.frame, store, args.model, args.out, replace=args.replace)
+        print(json.dumps({"n_dropped": clicks.n_dropped}))
     else:
         if args.folder:
             lines = read_landing_folder(spark, args.folder)

@@ -40,6 +40,7 @@ CLICK_TYPES = {
 MODEL_NAMES = ("RF", "GBDT", "LRsgd", "LRlbfgs", "SVM")
 DEFAULT_MODEL = "LRlbfgs"
 LINEAR_MODELS = ("LRsgd", "LRlbfgs", "SVM")
+TREE_MODELS = ("RF", "GBDT")
 
 # Classifier defaults of the original training script, per model name.
 DEFAULT_PARAMETERS = {

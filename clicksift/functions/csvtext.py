@@ -2,7 +2,9 @@
 
 A field is either a quoted run, in which a doubled quote stands for one
 quote mark and commas are literal, or any run of characters up to the next
-comma. The line is prefixed with a comma so that every field, the first and
+comma. Text between a closing quote and the next comma stays part of the
+field, which then keeps its quote marks, so that a damaged value is not taken
+for a whole one. The line is prefixed with a comma so that every field, the first and
 empty ones included, is matched as "comma, then field". The pattern uses
 possessive quantifiers so that long quoted notes neither backtrack nor
 recurse deeply in the JVM's regex engine.
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+_FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
 def _col(c: Column | str) -> Column:

@@ -2,8 +2,8 @@
 
 A ``ClickModel`` carries its model name, the feature list it was trained on,
 the time-segment centres when it uses the segment, its effective parameters,
-and the fitted part: a weight vector for the linear models, or a Spark ML
-tree ensemble. Saving writes all of it under one folder, so a loaded model
+and the fitted part: a weight vector for the linear models, or a tree ensemble,
+either a Spark ML one or small trees given as lists. Saving writes all of it under one folder, so a loaded model
 knows by itself whether to add the segment feature.
 
 Scoring is a chain of column expressions. Linear models need only the margin
@@ -15,17 +15,18 @@ from __future__ import annotations
 
 import json
 import os
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from clicksift.config import LINEAR_MODELS, SEGMENT_COLUMN, check_model_name
 from clicksift.functions.linear import linear_margin, positive_margin
+from clicksift.functions.trees import Tree, boosted_score, vote_margin
 from clicksift.operators.segments import Centre, assign_segments
 
 _VECTOR = "_features_vec"
@@ -40,6 +41,7 @@ class ClickModel:
     weights: list[float] | None = None
     ensemble: object | None = None
     extra: dict = field(default_factory=dict)
+    trees: list[Tree] | None = None
 
     @property
     def clustering(self) -> bool:
@@ -68,11 +70,20 @@ class ClickModel:
         rows = self.with_segment(rows)
         return rows.withColumn(out_col, linear_margin(self.weights, self.features))
 
+    def score(self) -> Column:
+        """The score over the feature columns whose sign gives the class: the linear margin, the
+        weighted tree sum (GBDT) or the margin of votes (RF). Not for Spark ML ensembles."""
+        if self.model_name in LINEAR_MODELS:
+            return linear_margin(self.weights, self.features)
+        if self.trees is None:
+            raise ValueError(f"this {self.model_name} model has no trees given as lists")
+        return (vote_margin if self.model_name == "RF" else boosted_score)(self.trees, self.features)
+
     def predict(self, rows: DataFrame, out_col: str = "result") -> DataFrame:
         """Add the segment (if used) and the predicted class as an int 0/1."""
         rows = self.with_segment(rows)
-        if self.model_name in LINEAR_MODELS:
-            return rows.withColumn(out_col, positive_margin(linear_margin(self.weights, self.features)))
+        if self.ensemble is None:
+            return rows.withColumn(out_col, positive_margin(self.score()))
         original = rows.columns
         vec = VectorAssembler(inputCols=self.features, outputCol=_VECTOR).transform(rows)
         if self.model_name == "RF":
@@ -119,20 +130,16 @@ class ClickModel:
             "centres": [[c.centre_id, c.weekday, c.hour] for c in (self.centres or [])],
             "weights": self.weights,
             "extra": self.extra,
+            "trees": [asdict(t) for t in self.trees] if self.trees else None,
         }
 
-    def save(self, spark: SparkSession, path: str, replace: bool = False) -> None:
-        """Write the model under ``path`` (any Hadoop-compatible file system).
-
-        A model already at ``path`` is an error unless ``replace`` is set.
-        """
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model under ``path``, a folder not yet in use (any Hadoop-compatible file system)."""
         meta = json.dumps(self._meta())
         schema = StructType([StructField("meta", StringType(), False)])
-        spark.createDataFrame([(meta,)], schema).coalesce(1).write \
-            .mode("overwrite" if replace else "errorifexists").json(os.path.join(path, "meta"))
+        spark.createDataFrame([(meta,)], schema).coalesce(1).write.json(os.path.join(path, "meta"))
         if self.ensemble is not None:
-            writer = self.ensemble.write()
-            (writer.overwrite() if replace else writer).save(os.path.join(path, "ensemble"))
+            self.ensemble.write().save(os.path.join(path, "ensemble"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ClickModel":
@@ -141,14 +148,15 @@ class ClickModel:
         if len(rows) != 1:
             raise ValueError(f"no model metadata under {path}")
         meta = json.loads(rows[0]["meta"])
+        trees = [Tree(**t) for t in meta.get("trees") or []] or None
         ensemble = None
-        if meta["model_name"] == "RF":
+        if trees is None and meta["model_name"] == "RF":
             ensemble = RandomForestClassificationModel.load(os.path.join(path, "ensemble"))
-        elif meta["model_name"] == "GBDT":
+        elif trees is None and meta["model_name"] == "GBDT":
             loader = GBTRegressionModel
             if (meta.get("extra") or {}).get("ensemble") == "classifier":
                 loader = GBTClassificationModel
             ensemble = loader.load(os.path.join(path, "ensemble"))
         centres = [Centre(int(c[0]), float(c[1]), float(c[2])) for c in meta["centres"]] or None
         return cls(meta["model_name"], list(meta["features"]), meta["params"], centres,
-                   meta["weights"], ensemble, meta.get("extra") or {})
+                   meta["weights"], ensemble, meta.get("extra") or {}, trees)

@@ -103,18 +103,6 @@ def gradient_descent_many(rows: DataFrame, label_col: str, specs: Sequence[Desce
 
     ``rows`` should be cached by the caller.
     """
-    spark = rows.sparkSession
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
-    # Each pass is a single global aggregate: run-time re-planning cannot
-    # improve it and costs more than the pass itself on small tables.
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        return _descend(rows, label_col, specs)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-
-
-def _descend(rows: DataFrame, label_col: str, specs: Sequence[DescentSpec]) -> list[list[float]]:
     states = [{"w": [0.0] * len(s.features), "done": s.iterations == 0} for s in specs]
     max_iter = max((int(s.iterations) for s in specs), default=0)
     for t in range(1, max_iter + 1):

@@ -85,14 +85,16 @@ def sorted_row_index(df: DataFrame, order_cols: list[str], index_col: str = "row
     )
 
 
-def balanced_folds(rows: DataFrame, key_cols: list[str], hash_cols: list[str],
-                   n_folds: int = 5, seed: int = 42, fold_col: str = "fold") -> DataFrame:
-    """Assign each row to one of ``n_folds`` folds whose sizes differ by at most one.
+def balanced_folds(rows: DataFrame, hash_cols: list[str], n_folds: int = 5, seed: int = 42,
+                   fold_col: str = "fold") -> DataFrame:
+    """Assign each row to one of ``n_folds`` folds of about equal size.
 
-    Rows are put in a repeatable pseudo-random order (hash of ``hash_cols``
-    with ``seed``) and dealt out to the folds in turn, so folds are shuffled,
-    unstratified and independent of row order and partitioning.
+    Rows go to hash buckets by ``hash_cols`` and whole buckets to folds, by the number of rows in
+    the buckets before them: folds are shuffled, independent of row order and partitioning, and
+    rows with equal ``hash_cols`` share a fold. Only the small table of buckets is sorted.
     """
-    indexed = hash_row_index(rows, key_cols, "_fold_pos", hash_cols=hash_cols, seed=seed)
-    return indexed.withColumn(fold_col, F.pmod(F.col("_fold_pos"), F.lit(n_folds)).cast("int")) \
-        .drop("_fold_pos")
+    bucket = F.xxhash64(F.lit(seed), *[F.col(c) for c in hash_cols]).bitwiseAND(F.lit(HASH_BUCKETS - 1))
+    tagged = rows.withColumn("_bucket", bucket)
+    offsets = _offsets(tagged.groupBy("_bucket").count(), "_bucket")
+    folds = offsets.select("_bucket", F.pmod("_offset", F.lit(n_folds)).cast("int").alias(fold_col))
+    return tagged.join(F.broadcast(folds), "_bucket").drop("_bucket")

@@ -24,9 +24,6 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from clicksift.config import KMEANS_PARAMETERS, SEGMENT_COLUMN
 
-# A centre table larger than this is refused: assignment inlines every centre.
-MAX_CENTRES = 1000
-
 CENTRE_SCHEMA = StructType([
     StructField("centre_id", IntegerType(), False),
     StructField("weekday", DoubleType(), False),
@@ -42,10 +39,8 @@ class Centre:
 
 
 def centres_from_frame(centres: DataFrame) -> list[Centre]:
-    """Read a (centre_id, weekday, hour) table; it must stay within MAX_CENTRES rows."""
-    rows = centres.select("centre_id", "weekday", "hour").limit(MAX_CENTRES + 1).collect()
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"more than {MAX_CENTRES} time-segment centres")
+    """Read a (centre_id, weekday, hour) table: as many rows as the k that was fitted."""
+    rows = centres.select("centre_id", "weekday", "hour").distinct().collect()
     if not rows:
         raise ValueError("no time-segment centres")
     out = sorted({Centre(int(r[0]), float(r[1]), float(r[2])) for r in rows},
@@ -104,10 +99,12 @@ def fit_centres(rows: DataFrame, k: int = KMEANS_PARAMETERS["k"],
     (weekday, hour) order, so the segment id does not depend on the start.
     ``cells`` may pass ``cell_counts(rows)`` already computed.
     """
-    if not 1 <= k <= MAX_CENTRES:
-        raise ValueError(f"k must lie in 1-{MAX_CENTRES}")
+    if k < 1:
+        raise ValueError("k must be at least 1")
     cells = cell_counts(rows) if cells is None else cells
-    weighted = cells.withColumn("n_points", F.col("n_points").cast("double"))
+    # One sorted partition of at most 168 cells: the random start sees them in the same order every time.
+    weighted = cells.withColumn("n_points", F.col("n_points").cast("double")) \
+        .repartition(1).sortWithinPartitions("weekday", "hour")
     points = VectorAssembler(inputCols=["weekday", "hour"], outputCol="point").transform(weighted)
     model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, initMode="random",
                    featuresCol="point", weightCol="n_points").fit(points)

@@ -14,16 +14,24 @@ from clicksift.operators import features as feat
 from clicksift.operators.segments import assign_segments
 from clicksift.plans.catalog import ClickTables
 from clicksift.plans.training import with_folds
+from clicksift.sources.clicks import ClickInput
+
+
+def _reported(clicks: ClickInput) -> DataFrame:
+    """The clicks, after a count over them that tells how many were left out."""
+    clicks.frame.count()
+    clicks.log_dropped()
+    return clicks.frame
 
 
 def read_training_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled clicks bound by name, attributed_time dropped, null click times left out."""
-    return ClickTables(spark, data_dir).training_clicks("drop").frame
+    """Labelled clicks bound by name, attributed_time dropped, null click times left out and their count logged."""
+    return _reported(ClickTables(spark, data_dir).training_clicks("drop"))
 
 
 def read_scoring_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clicks to score bound by name, click_id dropped, null click times left out."""
-    return ClickTables(spark, data_dir).scoring_clicks("drop").frame
+    """Clicks to score bound by name, click_id dropped, null click times left out and their count logged."""
+    return _reported(ClickTables(spark, data_dir).scoring_clicks("drop"))
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +96,7 @@ def approx_distinct_feature_rows(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows dealt into five balanced, repeatable folds."""
+    """Training rows dealt into five repeatable folds of about equal size."""
     rows = feat.training_rows(ClickTables(spark, data_dir).training_clicks("drop").frame)
     return with_folds(rows).select(*FEATURES, LABEL, "fold")
 

@@ -7,18 +7,21 @@ of every uploaded file.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksift.config import DEFAULT_MODEL, FEATURES, SEGMENT_COLUMN, check_model_name
+from clicksift.config import DEFAULT_MODEL, FEATURES, LABEL, SEGMENT_COLUMN, check_model_name
 from clicksift.functions.naming import prediction_output_name
 from clicksift.ml.model import ClickModel
+from clicksift.ml.store import ModelStore
+from clicksift.operators.features import with_time_features
 from clicksift.plans.catalog import ClickTables
 from clicksift.session import scratch_path
 from clicksift.sources import landing
-from clicksift.sources.predictions import read_predictions_csv, write_predictions_csv
+from clicksift.sources.predictions import read_upload_predictions, write_upload_predictions
 
 FOLDER_OUTPUT_COLUMNS = ["output_name", "file_name", *FEATURES, SEGMENT_COLUMN, "result"]
 
@@ -62,9 +65,14 @@ def quarantine_landed_rows(spark: SparkSession, data_dir: str, output_path: str
 
 def landed_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload: accepted, header_ok and counts of valid, quarantined, blank and distinct rows."""
+    return landing.file_report(_lines(spark, data_dir))
+
+
+def landed_clicks_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks of each upload per weekday and hour beside the time it landed: late or shifted
+    uploads stand out, and a wide span of click times shows that several weeks are mixed."""
     lines = _lines(spark, data_dir)
-    headers = landing.landed_headers(lines)
-    return landing.file_report(lines, landing.classified_lines(lines, headers), headers)
+    return landing.clicks_by_hour(lines, landing.parsed_clicks(landing.classified_lines(lines)))
 
 
 def union_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,36 +82,69 @@ def union_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.labelled_clicks(landing.classified_lines(lines, headers), headers)
 
 
+def combine_chunk_sets(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """One deduplicated training table per delivered set of labelled chunk files.
+
+    A set in which any file lacks a needed column is refused whole: its faulty files and their
+    missing columns go to ``<output_root>/refused``. Invalid lines of the other sets go to
+    ``<output_root>/quarantine``. The folder (a fresh one unless given) must not hold either yet.
+    """
+    lines = ClickTables(spark, data_dir).table("chunk_lines").select("set_id", "file_name", "line_no", "line")
+    output_root = output_root or scratch_path(spark, "chunk-sets")
+    headers = landing.file_headers(lines, landing.SET_KEYS)
+    landing.refused_set_files(headers).write.parquet(os.path.join(output_root, "refused"))
+    classified = landing.accepted_set_lines(lines, headers)
+    classified.filter(F.col("status") == "quarantined").select("set_id", *landing.QUARANTINE_COLUMNS) \
+        .write.parquet(os.path.join(output_root, "quarantine"))
+    clicks = with_time_features(classified.filter(F.col("status") == "valid"))
+    return clicks.select("set_id", *FEATURES, LABEL).distinct()
+
+
 def score_folder_with(models: list[ClickModel], lines: DataFrame, output_root: str,
-                      quarantine_path: str | None = None, replace_quarantine: bool = False) -> DataFrame:
+                      quarantine_path: str | None = None) -> None:
     """Score each accepted upload with each model; one CSV output per file and model.
 
     The uploads are parsed once for all models. Output goes to
     ``<output_root>/output_name=<file>_<model>_predicted.csv/``; rerunning
-    replaces exactly the per-file outputs being written (dynamic partition
-    overwrite) and leaves every other file's output as it is.
+    replaces exactly the outputs of the files given (dynamic partition
+    overwrite) and leaves every other file's output as it is. An accepted file
+    without any valid line gets one row that holds only its name, so that a
+    file sent again in a damaged state does not keep its old predictions.
+    Lines that cannot be scored go to ``<quarantine_path>/file=<name>/`` in the same way.
+    Read the predictions with ``sources.predictions.read_upload_predictions``.
     """
     headers = landing.landed_headers(lines)
     classified = landing.classified_lines(lines, headers).persist(StorageLevel.MEMORY_AND_DISK)
-    if quarantine_path:
-        mode = "overwrite" if replace_quarantine else "errorifexists"
-        landing.quarantined_lines(classified).write.mode(mode).parquet(quarantine_path)
-    per_file = landing.scoring_rows_per_file(landing.parsed_clicks(classified))
-    outputs = []
-    for model in models:
-        scored = model.predict(per_file)
-        outputs.append(scored.select(
-            F.lit(model.model_name).alias("model_name"),
-            prediction_output_name("file_name", model.model_name).alias("output_name"),
-            "file_name", *FEATURES, SEGMENT_COLUMN, "result"))
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
     try:
-        write_predictions_csv(out.drop("model_name"), output_root, partition_by="output_name", replace=True)
+        if quarantine_path:
+            _write_quarantine(landing.quarantined_lines(classified), headers, quarantine_path)
+        per_file = landing.scoring_rows_per_file(landing.parsed_clicks(classified))
+        empty = headers.select("file_name").join(per_file.select("file_name").distinct(), "file_name", "left_anti")
+        for clustering in (True, False):
+            columns = ["file_name", *FEATURES, "result"] + ([SEGMENT_COLUMN] if clustering else [])
+            parts = []
+            for model in (m for m in models if m.clustering == clustering):
+                scored = model.predict(per_file).select(*columns)
+                both = scored.unionByName(empty, allowMissingColumns=True)
+                parts.append(both.withColumn("output_name", prediction_output_name("file_name", model.model_name)))
+            if parts:
+                write_upload_predictions(reduce(DataFrame.unionByName, parts), output_root)
     finally:
         classified.unpersist()
-    return read_predictions_csv(lines.sparkSession, output_root)
+
+
+def _write_quarantine(quarantined: DataFrame, headers: DataFrame, path: str) -> None:
+    """Write quarantined lines, each file's in place of those it had; a file without any keeps an empty row."""
+    clean = headers.select("file_name").join(quarantined.select("file_name").distinct(), "file_name", "left_anti")
+    rows = quarantined.unionByName(clean, allowMissingColumns=True).withColumn("file", F.col("file_name"))
+    rows.hint("rebalance", "file").write.partitionBy("file").option("partitionOverwriteMode", "dynamic") \
+        .mode("overwrite").parquet(path)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Lines that ``score_folder_with`` could not score, of all files under ``path``."""
+    raw = spark.read.schema("file_name string, line_no int, line string, reason string, file string").parquet(path)
+    return raw.filter(F.col("line_no").isNotNull()).drop("file")
 
 
 def _with_model_name(df: DataFrame) -> DataFrame:
@@ -112,22 +153,42 @@ def _with_model_name(df: DataFrame) -> DataFrame:
 
 
 def score_folder(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL,
-                 output_root: str | None = None) -> DataFrame:
-    """Each accepted upload scored separately by the stored model; one output per file."""
+                 output_root: str | None = None, store: ModelStore | None = None) -> DataFrame:
+    """Each accepted upload scored separately by a stored model; one output per file.
+
+    The model comes from ``store``, where it may be of any kind, or else from the saved
+    weights that use the time segment.
+    """
     check_model_name(model_name)
-    tables = ClickTables(spark, data_dir)
-    store = tables.seeded_store("folder-store", models=[tables.saved_linear_model(model_name, True)])
-    model = store.load_model(model_name)
+    if store is None:
+        model = ClickTables(spark, data_dir).saved_linear_model(model_name, True)
+    else:
+        model = store.load_model(model_name)
     output_root = output_root or scratch_path(spark, "folder-predictions")
-    out = score_folder_with([model], _lines(spark, data_dir), output_root,
-                            quarantine_path=os.path.join(output_root + "-quarantine"))
-    return out.select(*FOLDER_OUTPUT_COLUMNS)
+    score_folder_with([model], _lines(spark, data_dir), output_root, output_root + "-quarantine")
+    return read_upload_predictions(spark, output_root).select(*FOLDER_OUTPUT_COLUMNS)
 
 
 def score_folder_all_models(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Each accepted upload scored by every saved linear model that uses the segment."""
-    tables = ClickTables(spark, data_dir)
-    models = [m for m in tables.saved_linear_models() if m.clustering]
+    models = ClickTables(spark, data_dir).saved_linear_models(clustering=True)
+    return _score_uploads(spark, data_dir, models, output_root)
+
+
+def score_uploads_any_model(spark: SparkSession, data_dir: str, model_name: str | None = None,
+                            output_root: str | None = None) -> DataFrame:
+    """Each accepted upload scored by every stored classifier, or the named one, tree ensembles included.
+
+    Where a name is stored both with and without the time segment, the one without is used.
+    """
+    models = {}
+    for model in ClickTables(spark, data_dir).saved_models(model_name):
+        if model.model_name not in models or not model.clustering:
+            models[model.model_name] = model
+    return _score_uploads(spark, data_dir, list(models.values()), output_root)
+
+
+def _score_uploads(spark: SparkSession, data_dir: str, models: list[ClickModel], output_root: str | None) -> DataFrame:
     output_root = output_root or scratch_path(spark, "folder-predictions")
-    out = score_folder_with(models, _lines(spark, data_dir), output_root)
-    return _with_model_name(out).select("model_name", *FOLDER_OUTPUT_COLUMNS)
+    score_folder_with(models, _lines(spark, data_dir), output_root, output_root + "-quarantine")
+    return _with_model_name(read_upload_predictions(spark, output_root)).select("model_name", *FOLDER_OUTPUT_COLUMNS)

@@ -4,8 +4,8 @@
 2. Derive weekday and hour, keep distinct (features, label) rows.
 3. With clustering on, reuse the stored time-segment centres, or fit and
    store them (only when saving is on), and add the segment feature.
-4. Deal the rows into five balanced, repeatable folds; the table is cached
-   once and shared by every fit.
+4. Deal the rows into five repeatable folds of about equal size; the table is
+   cached once and shared by every fit.
 5. For each evaluated fold, fit on the other four and count right
    predictions on it; then add the unweighted mean over the folds.
 6. Refit on all rows and store the model, unless one of that name is
@@ -19,10 +19,10 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from clicksift.config import (DEFAULT_MODEL, FEATURES, FOLD_SEED, LABEL, N_FOLDS, SEGMENT_COLUMN,
+from clicksift.config import (DEFAULT_MODEL, FEATURES, FOLD_SEED, N_FOLDS, SEGMENT_COLUMN,
                               check_model_name, effective_parameters, parameters_json)
 from clicksift.ml.model import ClickModel
-from clicksift.ml.store import NOT_SAVED, SKIPPED, ModelStore
+from clicksift.ml.store import NOT_SAVED, SKIPPED, ModelStore, path_exists
 from clicksift.operators.classifiers import fit_classifier
 from clicksift.operators.evaluation import FoldScore, in_sample_accuracy, mean_accuracy, validate_folds
 from clicksift.operators.features import feature_columns, training_rows
@@ -41,9 +41,8 @@ def check_folds(folds_to_run: int | None) -> int:
 
 
 def with_folds(rows: DataFrame) -> DataFrame:
-    """Add a balanced, repeatable ``fold`` column to distinct training rows."""
-    return balanced_folds(rows, key_cols=list(FEATURES) + [LABEL], hash_cols=list(FEATURES),
-                          n_folds=N_FOLDS, seed=FOLD_SEED)
+    """Add a repeatable ``fold`` column; rows that differ only in their label share a fold."""
+    return balanced_folds(rows, hash_cols=list(FEATURES), n_folds=N_FOLDS, seed=FOLD_SEED)
 
 
 def resolve_centres(store: ModelStore | None, rows: DataFrame, save: bool,
@@ -57,8 +56,8 @@ def resolve_centres(store: ModelStore | None, rows: DataFrame, save: bool,
     return centres
 
 
-def prepare_rows(clicks: DataFrame, centres: list[Centre] | None) -> DataFrame:
-    """Distinct training rows with the segment (if centres given) and folds.
+def prepare_rows(clicks: DataFrame, centres: list[Centre] | None, folds: bool = True) -> DataFrame:
+    """Distinct training rows with the segment (if centres given) and, unless left out, folds.
 
     The table is scanned once per solver iteration, so it is checkpointed to
     the shared checkpoint folder (a lost executor re-reads it instead of
@@ -68,7 +67,7 @@ def prepare_rows(clicks: DataFrame, centres: list[Centre] | None) -> DataFrame:
     rows = training_rows(clicks)
     if centres:
         rows = assign_segments(rows, centres)
-    return with_folds(rows).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    return (with_folds(rows) if folds else rows).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def validate(rows: DataFrame, model_name: str, features: list[str], params: dict,
@@ -102,16 +101,20 @@ def train(spark: SparkSession, clicks: DataFrame, store: ModelStore | None = Non
 
     ``rows`` may pass a prepared, cached training table (``prepare_rows``) to
     share it between several runs. The report is also written as JSON under
-    ``report_path`` when given.
+    ``report_path`` when given; an existing report there is an error, raised
+    before any fit.
     """
     check_model_name(model_name)
     folds = check_folds(folds_to_run)
+    if report_path and path_exists(spark, report_path):
+        raise FileExistsError(f"a report already exists under {report_path}")
     params = effective_parameters(model_name, overrides)
     centres = None
     if clustering:
         base = training_rows(clicks) if rows is None else rows
         centres = resolve_centres(store, base, save=save_model)
-    if rows is None:
+    own_rows = rows is None
+    if own_rows:
         rows = prepare_rows(clicks, centres)
     elif clustering and SEGMENT_COLUMN not in rows.columns:
         rows = assign_segments(rows, centres)
@@ -127,6 +130,8 @@ def train(spark: SparkSession, clicks: DataFrame, store: ModelStore | None = Non
         else:
             model = fit_classifier(rows, model_name, features, centres, params=params)
             action = store.save_model(model, overwrite=overwrite)
+    if own_rows:
+        rows.unpersist()
     return TrainingResult(report, action, model, centres)
 
 

@@ -2,13 +2,16 @@
 
 Training rows are the distinct (seven features, label) rows of the click log
 with a click time; the eighth feature is the stored time segment unless a
-job turns the segment off. Folds are balanced and repeatable (see
+job turns the segment off. Folds are about equal in size and repeatable (see
 ``training.with_folds``). The table is cached once per job and shared by all
 fits in it.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +22,9 @@ from clicksift.config import (DEFAULT_MODEL, FEATURES, LABEL, MODEL_NAMES, N_FOL
 from clicksift.ml.model import ClickModel
 from clicksift.ml.store import NOT_SAVED, REPLACED, SKIPPED, WRITTEN, ModelStore
 from clicksift.operators.classifiers import FitRequest, fit_all, fit_classifier
-from clicksift.operators.evaluation import FoldScore, holdout_score, mean_accuracy, score_folds
+from clicksift.operators.evaluation import FoldScore, fold_requests, holdout_score, mean_accuracy, score_folds
 from clicksift.operators.features import feature_columns, scoring_rows
+from clicksift.operators.requests import checked_requests, effective_parameters_json
 from clicksift.plans import training as job
 from clicksift.plans.catalog import ClickTables
 from clicksift.plans.scoring import score_clicks
@@ -31,14 +35,10 @@ from clicksift.sources.predictions import read_predictions_csv, write_prediction
 SCORE_SCHEMA = "model string, fold int, n bigint, n_correct bigint, accuracy double"
 WEIGHT_SCHEMA = "index int, feature string, weight double"
 
-# Request tables hold a handful of runs; a larger one is refused.
-MAX_RUN_REQUESTS = 10_000
-
-
-def _segmented_rows(tables: ClickTables) -> tuple[DataFrame, list]:
-    """Training rows with the saved segment and folds, cached; and the centres."""
+def _segmented_rows(tables: ClickTables, folds: bool = False) -> tuple[DataFrame, list]:
+    """Training rows with the saved segment and, if wanted, folds, cached; and the centres."""
     centres = tables.saved_centres()
-    rows = job.prepare_rows(tables.training_clicks("drop").frame, centres)
+    rows = job.prepare_rows(tables.training_clicks("drop").frame, centres, folds)
     return rows, centres
 
 
@@ -56,7 +56,7 @@ def holdout_accuracy(spark: SparkSession, data_dir: str, model_name: str = DEFAU
     if not 0 <= fold < N_FOLDS:
         raise ValueError(f"fold must lie in 0-{N_FOLDS - 1}")
     tables = ClickTables(spark, data_dir)
-    rows, centres = _segmented_rows(tables)
+    rows, centres = _segmented_rows(tables, folds=True)
     s = holdout_score(rows, fold, model_name, feature_columns(True), model_parameters(model_name), centres)
     rows.unpersist()
     return spark.createDataFrame([(model_name, s.fold, s.n, s.n_correct, float(s.accuracy))], SCORE_SCHEMA)
@@ -68,29 +68,28 @@ def cross_validate(spark: SparkSession, data_dir: str, model_name: str = DEFAULT
     check_model_name(model_name)
     k = job.check_folds(folds_to_run)
     tables = ClickTables(spark, data_dir)
-    rows, centres = _segmented_rows(tables)
+    rows, centres = _segmented_rows(tables, folds=True)
     scores = job.validate(rows, model_name, feature_columns(True), model_parameters(model_name), k, centres)
     rows.unpersist()
     return spark.createDataFrame(_score_rows(model_name, scores), SCORE_SCHEMA)
 
 
 def _train(spark: SparkSession, clicks: DataFrame, store: ModelStore, clustering: bool,
-           model_name: str = DEFAULT_MODEL, report_path: str | None = None) -> DataFrame:
+           model_name: str = DEFAULT_MODEL) -> DataFrame:
     result = job.train(spark, clicks, store, model_name=model_name, clustering=clustering,
-                       folds_to_run=1, save_model=True, report_path=report_path)
-    return result.report
+                       folds_to_run=1, save_model=True)
+    return store.write_report(result.report)
 
 
 def train_model(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The training job with its defaults: segment on, one fold, report and save LRlbfgs.
 
     The model store holds the saved centres, which are reused; the report is
-    written as a JSON table beside the store.
+    written as a JSON table in the store, one for each run.
     """
     tables = ClickTables(spark, data_dir)
     store = ModelStore(spark, store_root) if store_root else tables.seeded_store("train-store")
-    return _train(spark, tables.training_clicks("drop").frame, store, True,
-                  report_path=store.root + "-report")
+    return _train(spark, tables.training_clicks("drop").frame, store, True)
 
 
 def train_model_no_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,72 +114,94 @@ def refit_and_save_model(spark: SparkSession, data_dir: str, model_name: str = D
                                  "model_name string, n_rows bigint, action string, in_sample_accuracy double")
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All five classifiers, default settings, segment on, validated on one shared fold.
-
-    The feature table and folds are built once; the two gradient-descent
-    models share their passes over it.
-    """
-    tables = ClickTables(spark, data_dir)
-    rows, centres = _segmented_rows(tables)
+def _validated(rows: DataFrame, centres: list, folds: int, overrides: dict[str, dict]) -> list[tuple]:
+    """Report entries of every classifier over the first ``folds`` folds; all fits share ``rows``."""
     features = feature_columns(True)
-    requests = [FitRequest(name, features, model_parameters(name), centres, "fold <> 0")
-                for name in MODEL_NAMES]
+    requests = []
+    for name in MODEL_NAMES:
+        requests += fold_requests(name, features, model_parameters(name, overrides.get(name)), folds, centres)
     models = fit_all(rows, requests)
     entries = []
-    for name, model in zip(MODEL_NAMES, models):
-        scores = score_folds(rows, [model], [0])
-        entries += job.report_entries(name, model.params, scores)
+    for k, name in enumerate(MODEL_NAMES):
+        fitted = models[k * folds:(k + 1) * folds]
+        entries += job.report_entries(name, fitted[0].params, score_folds(rows, fitted, list(range(folds))))
+    return entries
+
+
+def _compare(spark: SparkSession, data_dir: str, folds: int, overrides: dict[str, dict] | None) -> DataFrame:
+    rows, centres = _segmented_rows(ClickTables(spark, data_dir), folds=True)
+    entries = _validated(rows, centres, folds, overrides or {})
     rows.unpersist()
-    report = spark.createDataFrame(entries, job.REPORT_SCHEMA)
-    path = scratch_path(spark, "model-comparison")
-    report.coalesce(1).write.json(path)
-    return spark.read.schema(job.REPORT_SCHEMA).json(path)
+    store = ModelStore(spark, scratch_path(spark, "model-comparison"))
+    return store.write_report(spark.createDataFrame(entries, job.REPORT_SCHEMA))
 
 
-# -- requested runs ---------------------------------------------------------
+def compare_models(spark: SparkSession, data_dir: str, overrides: dict[str, dict] | None = None) -> DataFrame:
+    """All five classifiers, segment on, validated on one shared fold.
+
+    ``overrides`` may change the default settings by model name.
+    """
+    return _compare(spark, data_dir, 1, overrides)
+
+
+def cross_validate_all_models(spark: SparkSession, data_dir: str,
+                              overrides: dict[str, dict] | None = None) -> DataFrame:
+    """All five classifiers on all five folds with their mean accuracy: a comparison on every training row.
 
-def _run_requests(tables: ClickTables) -> list[dict]:
-    rows = tables.table("training_runs").limit(MAX_RUN_REQUESTS + 1).collect()
-    if len(rows) > MAX_RUN_REQUESTS:
-        raise ValueError(f"more than {MAX_RUN_REQUESTS} training requests")
-    return sorted((r.asDict() for r in rows), key=lambda r: r["run_id"])
+    The written report also holds each model's parameters.
+    """
+    return _compare(spark, data_dir, N_FOLDS, overrides).drop("params")
 
 
-def _check_run(run: dict) -> tuple[int | None, str | None]:
-    """(folds, reason): reason is None for a valid run."""
-    folds = 1 if run["folds_to_run"] is None else int(run["folds_to_run"])
-    if run["model_name"] not in MODEL_NAMES:
-        return folds, f"unknown model name {run['model_name']!r}"
-    if not 1 <= folds <= N_FOLDS:
-        return folds, f"folds_to_run must lie in 1-{N_FOLDS}"
-    return folds, None
+def tune_model(spark: SparkSession, data_dir: str, model_name: str = "RF",
+               candidates: Sequence[dict | None] = (None, {"numTrees": 10}, {"maxDepth": 10}),
+               store_root: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Validate parameter settings on the same five folds; refit the most accurate one and store it.
 
+    Each candidate is a set of overrides of the defaults; the first wins a tie. A model already
+    stored under the name stays unless ``overwrite`` is set.
+    """
+    check_model_name(model_name)
+    tried = [model_parameters(model_name, c) for c in candidates]
+    tables = ClickTables(spark, data_dir)
+    store = ModelStore(spark, store_root or scratch_path(spark, "tuned-store"))
+    rows, centres = _segmented_rows(tables, folds=True)
+    features = feature_columns(True)
+    # One candidate at a time, so that only five fitted models are held at once.
+    scores = [job.validate(rows, model_name, features, params, N_FOLDS, centres) for params in tried]
+    means = [mean_accuracy(s) for s in scores]
+    best = means.index(max(means))
+    if overwrite or not store.has_model(model_name):
+        store.save_model(fit_classifier(rows, model_name, features, centres, params=tried[best]), overwrite)
+    rows.unpersist()
+    out = [(i, parameters_json(params), sum(f.n for f in s), sum(f.n_correct for f in s), float(mean), i == best)
+           for i, (params, s, mean) in enumerate(zip(tried, scores, means))]
+    return spark.createDataFrame(
+        out, "candidate int, params string, n bigint, n_correct bigint, accuracy double, chosen boolean")
+
+
+# -- requested runs ---------------------------------------------------------
 
 def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested run with its fold count, whether it is valid and why not."""
-    out = []
-    for run in _run_requests(ClickTables(spark, data_dir)):
-        folds, reason = _check_run(run)
-        out.append((run["run_id"], run["model_name"], folds, reason is None, reason))
-    return spark.createDataFrame(out, "run_id int, model_name string, folds int, valid boolean, reason string")
+    return checked_requests(ClickTables(spark, data_dir).table("training_runs")).select(
+        "run_id", "model_name", "folds", "valid", "reason")
+
+
+def _valid_requests(tables: ClickTables) -> DataFrame:
+    runs = checked_requests(tables.table("training_runs")).filter("valid")
+    return runs.withColumn("params", effective_parameters_json(F.col("model_name"), F.col("params")))
 
 
 def _valid_runs(tables: ClickTables) -> list[dict]:
-    runs = []
-    for run in _run_requests(tables):
-        folds, reason = _check_run(run)
-        if reason is None:
-            runs.append({**run, "folds": folds,
-                         "effective": model_parameters(run["model_name"], run.get("params"))})
-    return runs
+    """The valid runs in order; each stands for fits that the driver has to start."""
+    return [{**r.asDict(), "effective": json.loads(r["params"])}
+            for r in _valid_requests(tables).orderBy("run_id").collect()]
 
 
 def effective_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid run's full parameter set: the defaults with known overrides applied."""
-    out = [(r["run_id"], r["model_name"], parameters_json(r["effective"]))
-           for r in _valid_runs(ClickTables(spark, data_dir))]
-    return spark.createDataFrame(out, "run_id int, model_name string, params string")
+    return _valid_requests(ClickTables(spark, data_dir)).select("run_id", "model_name", "params")
 
 
 def _plan_actions(store: ModelStore, runs: list[dict]) -> list[str]:
@@ -210,7 +231,7 @@ def _run_features(run: dict, centres) -> tuple[list[str], list | None]:
 
 def _execute_runs(spark: SparkSession, tables: ClickTables, store: ModelStore, runs: list[dict],
                   validate_runs: bool) -> tuple[list[str], list[tuple]]:
-    """Validate (optionally) and store every run; all fits share one training table.
+    """Validate (optionally), fit on all rows and store every run as it asks; all fits share one table.
 
     Gradient-descent fits of every run and fold advance together, one pass
     over the table per iteration; other models are fitted one by one.
@@ -218,7 +239,7 @@ def _execute_runs(spark: SparkSession, tables: ClickTables, store: ModelStore, r
     actions = _plan_actions(store, runs)
     if not runs:
         return actions, []
-    rows, centres = _segmented_rows(tables)
+    rows, centres = _segmented_rows(tables, folds=validate_runs)
     requests, slots = [], []
     for k, run in enumerate(runs):
         features, run_centres = _run_features(run, centres)
@@ -227,9 +248,8 @@ def _execute_runs(spark: SparkSession, tables: ClickTables, store: ModelStore, r
                 requests.append(FitRequest(run["model_name"], features, run["effective"], run_centres,
                                            f"fold <> {i}"))
                 slots.append((k, i))
-        if actions[k] in (WRITTEN, REPLACED):
-            requests.append(FitRequest(run["model_name"], features, run["effective"], run_centres))
-            slots.append((k, None))
+        requests.append(FitRequest(run["model_name"], features, run["effective"], run_centres))
+        slots.append((k, None))
     models = fit_all(rows, requests)
     entries = []
     for k, run in enumerate(runs):
@@ -237,11 +257,11 @@ def _execute_runs(spark: SparkSession, tables: ClickTables, store: ModelStore, r
         if fold_models:
             scores = score_folds(rows, [m for _, m in fold_models], [i for i, _ in fold_models])
             entries += [(run["run_id"], *e) for e in job.report_entries(run["model_name"], run["effective"], scores)]
-        final = [m for (j, i), m in zip(slots, models) if j == k and i is None]
-        if final:
-            if final[0].clustering and not store.has_centres():
+        if actions[k] in (WRITTEN, REPLACED):
+            final = models[slots.index((k, None))]
+            if final.clustering and not store.has_centres():
                 store.save_centres(centres)
-            store.save_model(final[0], overwrite=actions[k] == REPLACED)
+            store.save_model(final, overwrite=actions[k] == REPLACED)
     rows.unpersist()
     return actions, entries
 
@@ -267,10 +287,7 @@ def run_training_requests(spark: SparkSession, data_dir: str, store_root: str |
     store = ModelStore(spark, store_root or scratch_path(spark, "request-store"))
     _, entries = _execute_runs(spark, tables, store, runs, validate_runs=True)
     schema = "run_id int, " + job.REPORT_SCHEMA
-    report = spark.createDataFrame(entries, schema)
-    path = store.root + "-report"
-    report.coalesce(1).write.json(path)
-    return spark.read.schema(schema).json(path)
+    return store.write_report(spark.createDataFrame(entries, schema))
 
 
 # -- upload-folder training and train-then-score -----------------------------
@@ -312,12 +329,11 @@ def _fit_on_all(tables: ClickTables, model_name: str, overrides: dict | None = N
     return rows, model
 
 
-def fit_lr_sgd(spark: SparkSession, data_dir: str, iterations: int = 5) -> DataFrame:
+def fit_lr_sgd(spark: SparkSession, data_dir: str, iterations: int = 100) -> DataFrame:
     """Logistic weights by full-batch gradient descent (L2 0.1, step 0.1, no intercept).
 
-    Raw codes make late iterations sensitive to summation order, so this job
-    stops at five iterations by default, where values are reproducible; the
-    classifier's own default stays at 100.
+    Raw codes make late iterations sensitive to summation order: after the
+    first few, the last digits differ with the partitioning.
     """
     tables = ClickTables(spark, data_dir)
     rows, model = _fit_on_all(tables, "LRsgd", {"iterations": iterations})
@@ -358,23 +374,24 @@ def fit_lr_lbfgs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _weights_frame(spark, model)
 
 
-def _in_sample(tables: ClickTables, model_name: str) -> DataFrame:
-    rows, model = _fit_on_all(tables, model_name)
+def _in_sample(tables: ClickTables, model_name: str, overrides: dict | None) -> DataFrame:
+    rows, model = _fit_on_all(tables, model_name, overrides)
+    rows.unpersist()
     return model.predict(rows).select(*FEATURES, LABEL, SEGMENT_COLUMN, "result")
 
 
-def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_random_forest(spark: SparkSession, data_dir: str, overrides: dict | None = None) -> DataFrame:
     """Random forest (20 trees, depth 30, seed 42) with its in-sample hard-vote predictions."""
-    return _in_sample(ClickTables(spark, data_dir), "RF")
+    return _in_sample(ClickTables(spark, data_dir), "RF", overrides)
 
 
-def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_boosted_trees(spark: SparkSession, data_dir: str, overrides: dict | None = None) -> DataFrame:
     """Boosted regression trees on -1/+1 labels with their in-sample predictions."""
-    return _in_sample(ClickTables(spark, data_dir), "GBDT")
+    return _in_sample(ClickTables(spark, data_dir), "GBDT", overrides)
 
 
-def _score_test(tables: ClickTables, model_name: str) -> DataFrame:
-    rows, model = _fit_on_all(tables, model_name)
+def _score_test(tables: ClickTables, model_name: str, overrides: dict | None) -> DataFrame:
+    rows, model = _fit_on_all(tables, model_name, overrides)
     store = ModelStore(tables.spark, scratch_path(tables.spark, "tree-store"))
     store.save_model(model)
     rows.unpersist()
@@ -382,17 +399,17 @@ def _score_test(tables: ClickTables, model_name: str) -> DataFrame:
     return score_clicks(tables.scoring_clicks("drop").frame, loaded, row_index=False)
 
 
-def score_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_random_forest(spark: SparkSession, data_dir: str, overrides: dict | None = None) -> DataFrame:
     """Distinct clicks to score, by hard majority vote of a forest fitted on all training rows."""
-    return _score_test(ClickTables(spark, data_dir), "RF")
+    return _score_test(ClickTables(spark, data_dir), "RF", overrides)
 
 
-def score_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_boosted_trees(spark: SparkSession, data_dir: str, overrides: dict | None = None) -> DataFrame:
     """Distinct clicks to score, by the boosted-tree model fitted on all training rows."""
-    return _score_test(ClickTables(spark, data_dir), "GBDT")
+    return _score_test(ClickTables(spark, data_dir), "GBDT", overrides)
 
 
-def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_round_trip(spark: SparkSession, data_dir: str, overrides: dict[str, dict] | None = None) -> DataFrame:
     """Each classifier fitted, stored with its centres, loaded back and rescored.
 
     Both predictions are added to the same rows in one pass, so no join is
@@ -402,7 +419,9 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ModelStore(spark, scratch_path(spark, "round-trip-store"))
     rows, centres = _segmented_rows(tables)
     features = feature_columns(True)
-    models = fit_all(rows, [FitRequest(name, features, model_parameters(name), centres) for name in MODEL_NAMES])
+    models = fit_all(rows, [FitRequest(name, features, model_parameters(name, (overrides or {}).get(name)), centres)
+                            for name in MODEL_NAMES])
+    rows.unpersist()
     test = scoring_rows(tables.scoring_clicks("drop").frame).persist(StorageLevel.MEMORY_AND_DISK)
     out = None
     for name, model in zip(MODEL_NAMES, models):

@@ -8,6 +8,7 @@ silently swap columns the way a positional schema would.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +20,8 @@ from clicksift.functions.parsing import parse_click_time, parse_int32, parse_int
 TRAINING_COLUMNS = CODE_COLUMNS + ("click_time", LABEL)
 SCORING_COLUMNS = CODE_COLUMNS + ("click_time",)
 
+log = logging.getLogger(__name__)
+
 ON_INVALID_MODES = ("error", "drop")
 
 
@@ -45,6 +48,11 @@ class ClickInput:
             return self.counted
         return int(self.observation.get["n_dropped"] or 0)
 
+    def log_dropped(self) -> None:
+        """Log how many clicks were left out; call it after an action on ``frame``."""
+        if self.n_dropped:
+            log.warning("left out %d clicks with a missing or invalid click_time or code", self.n_dropped)
+
 
 def _normalise_names(df: DataFrame) -> DataFrame:
     """Trim and lower-case column names so headers bind whatever their spelling."""

@@ -9,8 +9,8 @@ fields are bound to columns by those names, never by position.
 Each data line ends up in exactly one of three places: parsed clicks, the
 quarantine (with a reason), or ignored (an empty line). Lines are classified
 one by one with column expressions; the only per-file state is the header,
-a table with one row per file that is joined back with a size check
-(``operators.joins``) so one bulk upload cannot overload a task.
+a table with one row per file that is joined back. Adaptive execution picks
+the join from the table's real size and splits the lines of a bulk upload.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from clicksift.functions.csvtext import csv_fields, raw_csv_fields, strip_carria
 from clicksift.functions.naming import is_csv_name, prediction_output_name
 from clicksift.functions.parsing import parse_click_time, parse_int32, parse_int64
 from clicksift.functions.time import hour_of, weekday_of
-from clicksift.operators.joins import join_bounded
 
 LINE_SCHEMA = "file_name string, line_no int, line string, arrived_at timestamp_ntz"
 
@@ -54,21 +53,23 @@ def _header_names(line: Column) -> Column:
 
 
 def landed_headers(lines: DataFrame) -> DataFrame:
-    """One row per accepted file: header names, missing required names, validity, kind.
+    """``file_headers`` of the accepted files."""
+    return file_headers(lines.filter(is_csv_name("file_name")))
 
-    An accepted file with no line 1 has no columns and misses every required one.
+
+def file_headers(lines: DataFrame, keys: tuple[str, ...] = ("file_name",)) -> DataFrame:
+    """One row per file (identified by ``keys``): header names, missing required names, validity, kind.
+
+    A file with no line 1 has no columns and misses every required one.
     """
-    accepted = lines.filter(is_csv_name("file_name"))
-    files = accepted.select("file_name").distinct()
-    # One header per file even if line 1 was stored twice (one row per file: cheap).
-    heads = accepted.filter(F.col("line_no") == 1).select(
-        "file_name", _header_names(F.col("line")).alias("columns")).dropDuplicates(["file_name"])
-    heads = files.join(heads, "file_name", "left").withColumn(
-        "columns", F.coalesce("columns", F.array().cast("array<string>")))
+    # One header per file, also if line 1 was stored twice.
+    heads = lines.groupBy(*keys).agg(
+        F.min(F.when(F.col("line_no") == 1, F.col("line"))).alias("_line"))
+    heads = heads.withColumn("columns", F.coalesce(_header_names(F.col("_line")), F.array().cast("array<string>")))
     required = F.array(*[F.lit(c) for c in sorted(REQUIRED_CLICK_COLUMNS)])
     missing = F.array_sort(F.array_except(required, F.col("columns")))
     out = heads.select(
-        "file_name", "columns", missing.alias("missing"),
+        *keys, "columns", missing.alias("missing"),
         (F.size(missing) == 0).alias("valid"),
         F.array_contains("columns", "click_id").alias("has_click_id"),
         F.array_contains("columns", LABEL).alias("is_training"),
@@ -89,22 +90,27 @@ def _field(fields: Column, name: str) -> Column:
 
 
 def classified_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Every data line (line_no > 1) of accepted files, typed and classified.
+    """``classified_file_lines`` of the accepted files."""
+    if headers is None:
+        headers = landed_headers(lines)
+    return classified_file_lines(lines.filter(is_csv_name("file_name")), headers)
+
+
+def classified_file_lines(lines: DataFrame, headers: DataFrame, keys: tuple[str, ...] = ("file_name",)) -> DataFrame:
+    """Every data line (line_no > 1), typed and classified by its file's header (see ``file_headers``).
 
     Adds ``status`` (``valid``, ``quarantined`` or ``blank``), ``reason`` for
     quarantined lines, the typed click columns, the raw click_time text,
     ``count_ok`` (field count equals the header's) and ``label_ok`` for
     labelled files.
     """
-    if headers is None:
-        headers = landed_headers(lines)
-    data = lines.filter((F.col("line_no") > 1) & is_csv_name("file_name"))
+    data = lines.filter(F.col("line_no") > 1)
     # Split before the header join: the split depends on the line alone, and a
     # filter on the result pushed into the join then reads it as a column
     # instead of repeating the split for every value it checks.
     text = strip_carriage_return(F.col("line"))
     data = data.withColumns({"_fields": csv_fields(text), "_blank": text == F.lit("")})
-    staged = join_bounded(data, headers, ["file_name"], "inner", salt_source=F.col("line_no"))
+    staged = data.join(headers, list(keys))
     staged = staged.withColumns({f"_raw_{c}": _field(F.col("_fields"), c) for c in LOOKUP_COLUMNS}) \
         .withColumn("count_ok", F.size("_fields") == F.col("n_fields"))
     label_text = F.trim(F.col(f"_raw_{LABEL}"))
@@ -171,17 +177,19 @@ def file_report(lines: DataFrame, classified: DataFrame | None = None,
         headers = landed_headers(lines)
     if classified is None:
         classified = classified_lines(lines, headers)
-    files = landed_files(lines).select("file_name", "accepted")
-    counts = classified.groupBy("file_name").agg(
-        F.sum((F.col("status") == "valid").cast("long")).alias("n_valid"),
-        F.sum((F.col("status") == "quarantined").cast("long")).alias("n_quarantined"),
-        F.sum((F.col("status") == "blank").cast("long")).alias("n_blank"))
-    valid = classified.filter(F.col("status") == "valid").select(
-        "file_name", *CODE_COLUMNS, weekday_of("click_time").alias("weekday"),
-        hour_of("click_time").alias("hour"))
-    distinct = valid.distinct().groupBy("file_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+    files = lines.groupBy("file_name").agg(F.lit(1).alias("_one")).select(
+        "file_name", is_csv_name("file_name").alias("accepted"))
+    # One pass over the parsed lines: first per file, status and feature row, then rolled up to files.
+    is_valid = F.col("status") == "valid"
+    timed = classified.withColumns({"weekday": weekday_of("click_time"), "hour": hour_of("click_time")})
+    groups = timed.groupBy("file_name", "status", *[F.when(is_valid, F.col(c)).alias(c) for c in FEATURES]) \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    counts = groups.groupBy("file_name").agg(
+        *[F.sum(F.when(F.col("status") == status, F.col("_n")).otherwise(0)).alias(f"n_{status}")
+          for status in ("valid", "quarantined", "blank")],
+        F.count(F.when(is_valid, 1)).alias("n_distinct"))
     out = (files.join(headers.select("file_name", F.col("valid").alias("header_ok")), "file_name", "left")
-           .join(counts, "file_name", "left").join(distinct, "file_name", "left"))
+           .join(counts, "file_name", "left"))
     header_ok = F.coalesce(F.col("header_ok"), F.lit(False))
     zero = F.lit(0).cast("bigint")
 
@@ -194,7 +202,36 @@ def file_report(lines: DataFrame, classified: DataFrame | None = None,
                       *[count(c).alias(c) for c in ("n_valid", "n_quarantined", "n_blank", "n_distinct")])
 
 
+def clicks_by_hour(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Valid lines per file, weekday and hour, with the span of their click times and the
+    time the file landed. Repeated lines count each time."""
+    cells = parsed.groupBy("file_name", weekday_of("click_time").alias("weekday"), hour_of("click_time").alias("hour")) \
+        .agg(F.count(F.lit(1)).alias("n_clicks"), F.min("click_time").alias("first_click_time"),
+             F.max("click_time").alias("last_click_time"))
+    return cells.join(lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at")), "file_name")
+
+
 def scoring_rows_per_file(parsed: DataFrame) -> DataFrame:
     """Distinct seven-feature rows within each file (a combination in two files appears twice)."""
     timed = parsed.withColumns({"weekday": weekday_of("click_time"), "hour": hour_of("click_time")})
     return timed.select("file_name", *FEATURES).distinct()
+
+
+SET_KEYS = ("set_id", "file_name")
+
+
+def refused_set_files(headers: DataFrame) -> DataFrame:
+    """Files of chunk sets (``file_headers`` by ``SET_KEYS``) that lack a column training needs, and which."""
+    label = F.when(F.col("is_training"), F.array().cast("array<string>")).otherwise(F.array(F.lit(LABEL)))
+    lacking = headers.select(*SET_KEYS, F.array_sort(F.concat("missing", label)).alias("missing"))
+    return lacking.filter(F.size("missing") > 0)
+
+
+def accepted_set_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Classified data lines of the chunk sets in which no file lacks a needed column."""
+    refused = refused_set_files(headers).select("set_id").distinct()
+    classified = classified_file_lines(lines, headers, SET_KEYS).join(refused, "set_id", "left_anti")
+    bad_label = (F.col("status") == "valid") & ~F.col("label_ok")
+    return classified.withColumns({
+        "status": F.when(bad_label, F.lit("quarantined")).otherwise(F.col("status")),
+        "reason": F.when(bad_label, F.lit(f"invalid {LABEL}")).otherwise(F.col("reason"))})

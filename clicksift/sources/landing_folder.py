@@ -11,17 +11,20 @@ its file, and each row adds its position within the split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicksift.operators.joins import join_bounded
+
+def _plain_name(name: Column) -> Column:
+    """A file name as it is on disk; Spark gives it percent-encoded, with plus signs left alone."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def _text_lines(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("file_name"),
+        _plain_name(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"))
 
@@ -34,7 +37,7 @@ def number_split_lines(raw: DataFrame) -> DataFrame:
     splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    joined = join_bounded(raw, splits, ["_path", "_block"], salt_source=F.col("_id"))
+    joined = raw.join(splits, ["_path", "_block"])
     line_no = (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int")
     return joined.select("file_name", line_no.alias("line_no"), "line", "arrived_at")
 

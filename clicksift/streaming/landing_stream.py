@@ -77,10 +77,9 @@ def read_ingested(spark: SparkSession, output_root: str) -> tuple[DataFrame, Dat
 
 def score_batch(batch: DataFrame, batch_id: int, model: ClickModel, output_root: str) -> None:
     """Score the whole uploads of one micro-batch, one output folder per upload."""
-    # A replayed batch replaces what its failed attempt wrote: the batch folders belong to this job.
+    # A replayed batch replaces what its failed attempt wrote, upload by upload.
     score_folder_with([model], batch, os.path.join(output_root, "predictions"),
-                      quarantine_path=os.path.join(output_root, "quarantine", f"batch={batch_id}"),
-                      replace_quarantine=True)
+                      os.path.join(output_root, "quarantine"))
 
 
 def start_scoring(spark: SparkSession, source_dir: str, model: ClickModel, output_root: str,

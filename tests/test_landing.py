@@ -3,7 +3,6 @@
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from clicksift.sources import landing
 
@@ -82,14 +81,22 @@ def test_file_report(lines):
     assert got["B.CSV"]["n_blank"] == 1
 
 
-def test_one_bulk_file_is_salted_when_headers_are_many(lines):
-    from clicksift.operators.joins import join_bounded
-    headers = landing.landed_headers(lines)
-    data = lines.filter(F.col("line_no") > 1)
-    broadcast = join_bounded(data, headers, ["file_name"]).select("file_name", "line_no").collect()
-    salted = join_bounded(data, headers, ["file_name"], salt_source=F.col("line_no"),
-                          max_broadcast_rows=0, n_salts=4).select("file_name", "line_no").collect()
-    assert sorted(broadcast) == sorted(salted)
+def test_text_after_a_closing_quote_spoils_the_value(spark):
+    # Made-up damaged upload lines.
+    rows = [("q.csv", 1, "ip,app,device,os,channel,click_time", ARRIVED),
+            ("q.csv", 2, '"10"5,2,1,13,245,2026-02-09 00:00:54', ARRIVED),
+            ("q.csv", 3, '"10",2,1,13,245,2026-02-09 00:00:54', ARRIVED)]
+    classified = landing.classified_lines(spark.createDataFrame(rows, landing.LINE_SCHEMA))
+    assert [(r["line_no"], r["ip"]) for r in landing.parsed_clicks(classified).collect()] == [(3, 10)]
+    assert [r["line_no"] for r in landing.quarantined_lines(classified).collect()] == [2]
+
+
+def test_clicks_by_hour(lines):
+    got = landing.clicks_by_hour(lines, landing.parsed_clicks(landing.classified_lines(lines)))
+    rows = {(r["weekday"], r["hour"]): r for r in got.filter("file_name = 'a.csv'").collect()}
+    assert {k: r["n_clicks"] for k, r in rows.items()} == {(0, 0): 2, (0, 7): 1}
+    assert rows[(0, 7)]["first_click_time"] == rows[(0, 7)]["last_click_time"] == datetime.datetime(2026, 2, 9, 7, 5, 3)
+    assert rows[(0, 0)]["arrived_at"] == ARRIVED
 
 
 def test_labelled_files_missing_a_required_column_are_refused(spark):

@@ -12,6 +12,7 @@ FILES = {
     "B.CSV": 'ip,app,device,os,channel,click_time,note\n1,2,1,13,245,2026-02-10 01:00:00,"a, b"\n\n'
              "2,2,1,13,245,2026-02-10 02:00:00,x\n",
     "c.txt": "ip,app\n1,2\n",
+    "my clicks+50%.txt": "ip\n3\n",
 }
 
 

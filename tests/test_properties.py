@@ -14,7 +14,7 @@ from clicksift.plans.catalog import ClickTables
 from clicksift.plans.landing_jobs import score_folder_with
 from clicksift.plans.scoring import score_clicks
 from clicksift.sources import landing
-from clicksift.sources.predictions import read_predictions_csv
+from clicksift.sources.predictions import read_predictions_csv, read_upload_predictions
 
 MODEL = ClickModel("LRsgd", list(FEATURES) + [SEGMENT_COLUMN], {},
                    [Centre(0, 0.5, 6.0), Centre(1, 3.0, 14.0), Centre(2, 5.5, 20.0)],
@@ -30,7 +30,8 @@ def test_deduplication_is_idempotent(spark, small_dir):
 
 def test_folder_output_equals_scoring_each_file_alone(spark, small_dir, scratch):
     lines = ClickTables(spark, small_dir).table("landed_lines")
-    out = score_folder_with([MODEL], lines, os.path.join(scratch, "folder"))
+    score_folder_with([MODEL], lines, os.path.join(scratch, "folder"))
+    out = read_upload_predictions(spark, os.path.join(scratch, "folder"))
     parsed = landing.parsed_clicks(landing.classified_lines(lines))
     for name in [r[0] for r in parsed.select("file_name").distinct().collect()]:
         alone = score_clicks(parsed.filter(F.col("file_name") == name), MODEL, row_index=False)

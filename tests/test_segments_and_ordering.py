@@ -61,13 +61,19 @@ def test_balanced_folds(spark, small_dir):
     from clicksift.plans.feature_jobs import training_features
     rows = training_features(spark, small_dir)
     keys = list(FEATURES) + [LABEL]
-    a = balanced_folds(rows, keys, list(FEATURES)).collect()
-    b = balanced_folds(rows.repartition(17), keys, list(FEATURES)).collect()
+    a = balanced_folds(rows, list(FEATURES)).collect()
+    b = balanced_folds(rows.repartition(17), list(FEATURES)).collect()
     sizes = {}
     for r in a:
         sizes[r["fold"]] = sizes.get(r["fold"], 0) + 1
     assert set(sizes) == {0, 1, 2, 3, 4}
-    assert max(sizes.values()) - min(sizes.values()) <= 1
-    assert sum(sizes.values()) == rows.count()
+    assert all(0.18 * len(a) <= n <= 0.22 * len(a) for n in sizes.values())
+    assert len(a) == rows.count()
     as_map = lambda rs: {tuple(r[k] for k in keys): r["fold"] for r in rs}
     assert as_map(a) == as_map(b)
+
+
+def test_rows_that_differ_in_their_label_share_a_fold(spark):
+    rows = spark.createDataFrame([(i, label) for i in range(50) for label in (0, 1)], "k int, is_attributed int")
+    folds = balanced_folds(rows, ["k"]).groupBy("k").agg(F.countDistinct("fold").alias("n")).collect()
+    assert len(folds) == 50 and {r["n"] for r in folds} == {1}

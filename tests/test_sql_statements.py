@@ -18,8 +18,12 @@ def job(name):
     raise KeyError(name)
 
 
+# The statement gives the weights after five steps; later ones depend on the order of summation.
+ARGUMENTS = {"fit_lr_sgd": {"iterations": 5}}
+
+
 @pytest.mark.parametrize("name", available())
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_job_matches_statement(spark, data_root, name, folder):
     data_dir = os.path.join(data_root, folder)
-    assert_same_rows(job(name)(spark, data_dir), data_dir, statement(name))
+    assert_same_rows(job(name)(spark, data_dir, **ARGUMENTS.get(name, {})), data_dir, statement(name))

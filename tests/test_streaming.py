@@ -9,7 +9,7 @@ from clicksift.config import FEATURES, SEGMENT_COLUMN
 from clicksift.ml.model import ClickModel
 from clicksift.operators.segments import Centre
 from clicksift.sources import landing
-from clicksift.sources.predictions import read_predictions_csv
+from clicksift.sources.predictions import read_upload_predictions
 from clicksift.streaming import landing_stream
 
 # Made-up uploads for the test.
@@ -52,13 +52,23 @@ def test_scoring_stream_writes_one_output_per_upload(spark, scratch):
     for i, (name, texts) in enumerate(UPLOADS):
         land(spark, source, i, name, texts)
         landing_stream.start_scoring(spark, os.path.join(source, "*"), model, out, ckpt).awaitTermination()
-    got = read_predictions_csv(spark, os.path.join(out, "predictions"))
+    got = read_upload_predictions(spark, os.path.join(out, "predictions"))
     names = sorted(r[0] for r in got.select("output_name").distinct().collect())
     assert names == ["first.csv_SVM_predicted.csv", "late.csv_SVM_predicted.csv", "second.CSV_SVM_predicted.csv"]
     assert got.count() == 3
     assert got.filter(F.col("file_name") == "first.csv").count() == 1
 
 
+def test_scoring_stream_starts_with_an_upload_that_gives_no_prediction(spark, scratch):
+    source, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
+    model = ClickModel("SVM", list(FEATURES), {}, None, [0.0, 1.0, 0.0, 0.0, 0.0, 0.0, 0.0])
+    for i, upload in enumerate((UPLOADS[2], UPLOADS[1])):
+        land(spark, source, i, *upload)
+        landing_stream.start_scoring(spark, os.path.join(source, "*"), model, out, ckpt).awaitTermination()
+        got = read_upload_predictions(spark, os.path.join(out, "predictions"))
+        assert [r["file_name"] for r in got.collect()] == ["second.CSV"] * i
+
+
 def test_folder_stream_scores_new_text_files_once(spark, scratch):
     folder, out, ckpt = (os.path.join(scratch, d) for d in ("uploads", "out", "ckpt"))
     os.makedirs(folder)
@@ -76,7 +86,7 @@ def test_folder_stream_scores_new_text_files_once(spark, scratch):
     landing_stream.start_folder_scoring(spark, folder, model, out, ckpt).awaitTermination()
     drop(*UPLOADS[1])
     landing_stream.start_folder_scoring(spark, folder, model, out, ckpt).awaitTermination()
-    got = read_predictions_csv(spark, os.path.join(out, "predictions"))
+    got = read_upload_predictions(spark, os.path.join(out, "predictions"))
     names = sorted(r[0] for r in got.select("output_name").distinct().collect())
     assert names == ["first.csv_SVM_predicted.csv", "second.CSV_SVM_predicted.csv"]
     assert got.count() == 2
