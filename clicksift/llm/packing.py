@@ -11,6 +11,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicksift.llm.near_duplicates import near_duplicates
+
 #: Length of a sequence; by default in UTF-8 bytes, the tokens of a byte-level model.
 CAPACITY = 8192
 #: Documents packed together by one task. More of them fill sequences a little better.
@@ -47,8 +49,15 @@ def pack(documents: DataFrame, capacity: int = CAPACITY, id_column: str = "doc_i
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training sequences made of the whole `documents` table."""
-    return pack(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Training sequences made of the whole `documents` table; near-duplicates never share one."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    text = F.col("text").cast("string")
+    rows = documents.select("doc_id", "source", F.octet_length(text).alias("length"), F.md5(text.cast("binary")).alias("copy"))
+    groups = near_duplicates(documents).select(F.col("doc_id").alias("member"), "component_id")
+    # By text, so that copies without an id or without words stay apart too.
+    of_text = (rows.join(groups, F.col("doc_id").cast("long") == F.col("member"))
+               .groupBy("copy").agg(F.min("component_id").cast("string").alias("component_id")))
+    return pack(rows.join(of_text, "copy", "left"), length=F.col("length"), cluster=F.coalesce("component_id", "copy"))
 
 
 class Bins:

@@ -62,5 +62,18 @@ def test_unconstrained_packing_is_close_to_the_least_number_of_sequences(spark):
     assert used <= 1.06 * sum(len(r[1]) for r in rows) / 100
 
 
+def test_near_duplicates_of_other_sources_are_kept_apart(spark, scratch):
+    """Invented texts, each with a copy whose last word differs."""
+    rnd = random.Random(6)
+    rows = []
+    for i in range(20):
+        text = " ".join(f"w{rnd.randrange(10**6)}" for _ in range(60))
+        rows += [(2 * i, text + " end", f"a{i}", 1, "k"), (2 * i + 1, text + " fin", f"b{i}", 1, "k")]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    placed = {r.doc_id: r.sequence_id for r in packing.packed_documents(spark, scratch).collect()}
+    assert len(placed) == 40 and len(set(placed.values())) < 20
+    assert all(placed[2 * i] != placed[2 * i + 1] for i in range(20))
+
+
 def test_empty_table(spark):
     assert packing.pack(spark.createDataFrame([], SCHEMA)).collect() == []
