@@ -113,7 +113,7 @@ def _numbered(terms: DataFrame) -> DataFrame:
     """Deal the terms of each language to blocks of bounded size and number them within their block."""
     terms = saved(terms)
     blocks = terms.groupBy("lang").agg(F.ceil(F.count("*") / BLOCK_TERMS).cast("int").alias("blocks"))
-    placed = terms.join(blocks, "lang").withColumn("block", F.pmod(F.xxhash64("term"), "blocks").cast("int"))
+    placed = terms.join(blocks, "lang").withColumn("block", F.pmod(F.xxhash64("term"), "blocks").cast("int")).repartition("lang", "block")
     return saved(placed.withColumn("number", F.row_number().over(Window.partitionBy("lang", "block").orderBy("term"))))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -19,8 +20,10 @@ from clicksift.session import scratch_path
 
 #: A file is closed once it holds so many tokens or documents.
 FILE_TOKENS, FILE_DOCUMENTS = 4_000_000, 100_000
-#: Tokens of known pieces of text that a task remembers.
-KNOWN_TOKENS = 2_000_000
+#: Bytes of text encoded at once; the more, the fewer words are encoded again.
+TEXT_BYTES = 8_000_000
+#: Pieces of text that the tokenizer gets in one run.
+RUN_PIECES = 100
 
 _HEADER = "part int, first long, tokens long, documents long, nameless long, least long, width int"
 
@@ -74,53 +77,84 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | No
 
 _SPACE = byte_set((0x0A, 0x0A), (0x20, 0x20))
 _SIGN = byte_set((0x21, 0x7E))
+_LETTER = byte_set((0x41, 0x5A), (0x61, 0x7A))
+_MARK = _SIGN & ~_LETTER
 
 
 class _Encoder:
     """Turns columns of text into token numbers, each different piece of text once.
 
-    Vocabularies that split texts into words first never join what lies on both sides of a change
-    from a sign to white space, so texts are cut there. Other vocabularies get whole texts.
-    """
+    Vocabularies of bytes that split texts into words first never join what lies on both sides of a
+XX    """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark fills the cores
-        self.tokenizer, self.known, self.held = Tokenizer.from_str(tokenizer), {}, 0
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         set_up = json.loads(tokenizer)
         words = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         self.cuts = (not any(set_up.get(key) for key in ("normalizer", "truncation", "padding", "post_processor"))
                      and words.items() <= (set_up.get("pre_tokenizer") or {}).items()
-                     and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["content"].split() != [t["content"]] for t in set_up["added_tokens"]))
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+                     and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or not t["content"].isascii() or t["content"].split() != [t["content"]]
+                                 for t in set_up["added_tokens"]))
+        self.added = b"|".join(re.escape(t["content"].encode()) for t in set_up["added_tokens"])
+        if self.cuts:  # such a vocabulary writes each byte as one letter
+            vocabulary = self.tokenizer.get_vocab()
+            self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+            self.bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts, and the number of tokens of each text."""
         data, offsets = utf8(column)
-        at = offsets[:-1][offsets[:-1] < offsets[1:]]
+        starts = np.zeros(len(data) + 1, bool)
         if self.cuts and len(data):
-            # Two-byte letters of Latin-1, from À to ÿ, are no white space either.
-            sign = _SIGN[data[:-1]]
-            sign[1:] |= (data[:-2] == 0xC3) & (data[1:-1] >= 0x80)
-            at = np.union1d(at, np.flatnonzero(sign & _SPACE[data[1:]]) + 1)
-        pieces = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(np.append(at, len(data)).astype(np.int64)), pa.py_buffer(data)).dictionary_encode()
-        tokens = self._tokens(pieces.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        flat = np.fromiter(chain.from_iterable(tokens), np.uint32, int(sizes.sum()))
+            starts[1:-1] = (_ends_word(data)[:-1] & _SPACE[data[1:]]) | (_LETTER[data[:-1]] & _MARK[data[1:]])
+            for found in re.finditer(self.added, data.tobytes()) if self.added else ():
+                starts[found.start() + 1 : found.end()] = False
+        starts[offsets] = True
+        starts[-1] = False
+        at = np.flatnonzero(starts)
+        pieces = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(np.append(at, len(data))), pa.py_buffer(data)).dictionary_encode()
+        tokens, sizes = self._tokens(pieces.dictionary)
         which = pieces.indices.to_numpy()
         ends = np.concatenate([[0], np.cumsum(sizes[which])])
-        found = flat[np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], sizes[which]) + np.arange(ends[-1])]
+        found = tokens[np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], sizes[which]) + np.arange(ends[-1])]
         return found, np.diff(ends[np.searchsorted(at, offsets)])
 
-    def _tokens(self, pieces: list[str]) -> list[list[int]]:
-        if self.held > KNOWN_TOKENS:
-            self.known, self.held = {}, 0
-        new = [piece for piece in pieces if piece not in self.known]
-        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = encoding.ids
-            self.held += len(encoding.ids)
-        return [self.known[piece] for piece in pieces]
+    def _tokens(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of different pieces of text, and the number of tokens of each."""
+        data, offsets = utf8(pieces)
+        if not self.cuts or not len(data):
+            return self._encoded(pieces)
+        # Pieces from white space to a sign keep their tokens when they stand side by side. They are
+        # encoded in runs, and the number of bytes behind each token tells where a piece ends.
+        joins = _SPACE[data[offsets[:-1]]] & _ends_word(data)[offsets[1:] - 1]
+        runs, alone = pieces.filter(pa.array(joins)), pieces.filter(pa.array(~joins))
+        held, ends = utf8(runs)
+        cuts = np.append(np.arange(0, len(runs), RUN_PIECES), len(runs))
+        together, _ = self._encoded(pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(ends[cuts]), pa.py_buffer(held)))
+        upto = np.searchsorted(np.cumsum(self.bytes[together]), ends, "left") + 1
+        upto[0] = 0
+        apart, apart_sizes = self._encoded(alone)
+        sizes = np.empty(len(pieces), np.int64)
+        sizes[joins], sizes[~joins] = np.diff(upto), apart_sizes
+        tokens, joined = np.empty(int(sizes.sum()), np.uint32), np.repeat(joins, sizes)
+        tokens[joined], tokens[~joined] = together, apart
+        return tokens, sizes
+
+    def _encoded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+
+def _ends_word(data: np.ndarray) -> np.ndarray:
+    """Whether a byte ends a character that is surely no white space: visible ASCII, and À to ÿ."""
+    found = _SIGN[data]
+    found[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x80)
+    return found
 
 
 def _encode(tokenizer, end_token: int, file_tokens: int):
@@ -129,7 +163,7 @@ def _encode(tokenizer, end_token: int, file_tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, first, held, documents = _Encoder(tokenizer.value), TaskContext.get().partitionId(), 0, [], 0
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", TEXT_BYTES):
                 tokens, sizes = encoder(rows.column("text"))
                 held.append((rows.column("id"), np.insert(tokens, np.cumsum(sizes), end_token), sizes + 1))
                 documents += rows.num_rows

@@ -31,7 +31,7 @@ def test_elias_fano_is_small():
 
 
 #: Made-up texts around every kind of white space, with the end mark's name and unusual letters.
-TEXTS = [None, "", " ", "a", "a  b\n\n c\t\td ", " x", "it's  we'll\n", "naïve café à la carte now \u0085 x", "<|endoftext|> <|endoftext|>b", "\x1c \x1f a\r\n b",
+TEXTS = [None, "", " ", "a", "a  b\n\n c\t\td ", " x", "it's  we'll\n", "naïve café à la carte now \u0085 x", "<|endoftext|> <|endoftext|>b", "a<|endoftext", "|>we'll've'sup it''s I'M x2y 3.14e-5 a×b÷c", "\x1c \x1f a\r\n b",
          "日本語 テキスト 日本", "!!!  ... \n\n\n", "é  é\n é", "word " * 40_000, "x" * 3000, "👩‍👩‍👧 👍🏽  ok"]
 
 
