@@ -18,3 +18,10 @@ def weekday_of(ts: Column | str) -> Column:
 def hour_of(ts: Column | str) -> Column:
     """Hour of day, 0-23, as an int."""
     return F.hour(F.col(ts) if isinstance(ts, str) else ts).cast("int")
+
+
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds from the start of 1970 to a wall-clock time, as a long."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    seconds = F.unix_date(ts.cast("date")).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")

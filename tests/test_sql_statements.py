@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from clicksift.plans import feature_jobs, landing_jobs, saved_model_jobs, segment_jobs, training_jobs
+from clicksift.plans import feature_jobs, history_jobs, landing_jobs, saved_model_jobs, segment_jobs, training_jobs
 from clicksift.plans.sql import available, statement
 from tests.compare import assert_same_rows
 
-MODULES = (feature_jobs, segment_jobs, saved_model_jobs, landing_jobs, training_jobs)
+MODULES = (feature_jobs, history_jobs, segment_jobs, saved_model_jobs, landing_jobs, training_jobs)
 
 
 def job(name):
