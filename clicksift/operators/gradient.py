@@ -1,7 +1,8 @@
 """Full-batch (or mini-batch) gradient descent for linear classifiers.
 
 Each iteration is one distributed aggregate: the current weights enter the
-plan as literals, every task sums its rows' gradient contributions, and only
+plan as the value of a subquery, so that the code compiled for the first pass
+serves all later ones. Every task sums its rows' gradient contributions, and only
 the summed vector (one number per feature plus a row count) reaches the
 driver. Nothing proportional to the data leaves the executors.
 
@@ -32,10 +33,15 @@ def _sql_name(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
-def _margin_sql(weights: Sequence[float], features: Sequence[str]) -> str:
+def _weights_sql(weights: Sequence[Sequence[float]]) -> str:
+    """The weights of several fits as a subquery; written as numbers, they would be part of the compiled code."""
+    fits = ", ".join("array(" + ", ".join(f"{float(w)!r}D" for w in fit) + ")" for fit in weights)
+    return f"(SELECT w FROM VALUES (array({fits})) AS current(w))"
+
+
+def _margin_sql(weights: str, features: Sequence[str]) -> str:
     """``w.x`` as SQL, summed left to right in feature order."""
-    return " + ".join(f"({float(w)!r}D * CAST({_sql_name(c)} AS DOUBLE))"
-                      for w, c in zip(weights, features))
+    return " + ".join(f"({weights}[{i}] * CAST({_sql_name(c)} AS DOUBLE))" for i, c in enumerate(features))
 
 
 def _multiplier_sql(loss: str, margin: str, label: str) -> str:
@@ -110,12 +116,12 @@ def gradient_descent_many(rows: DataFrame, label_col: str, specs: Sequence[Desce
         if not active:
             break
         projection = []
-        for j in active:
+        for place, j in enumerate(active):
             s = specs[j]
             keep = f"({s.row_filter})" if s.row_filter else "TRUE"
             if s.mini_batch_fraction < 1.0:
                 keep += f" AND rand({int(s.seed) + t}) < {float(s.mini_batch_fraction)!r}D"
-            mult = _multiplier_sql(s.loss, _margin_sql(states[j]["w"], s.features), label_col)
+            mult = _multiplier_sql(s.loss, _margin_sql(f"_w[{place}]", s.features), label_col)
             projection.append(f"CASE WHEN {keep} THEN {mult} END AS _m{j}")
         needed = sorted({c for j in active for c in specs[j].features})
         projection += [f"CAST({_sql_name(c)} AS DOUBLE) AS {_sql_name(c)}" for c in needed]
@@ -124,7 +130,8 @@ def gradient_descent_many(rows: DataFrame, label_col: str, specs: Sequence[Desce
             aggregates.append(f"count(_m{j}) AS n{j}")
             aggregates += [f"coalesce(sum(_m{j} * {_sql_name(c)}), 0.0D) AS g{j}_{i}"
                            for i, c in enumerate(specs[j].features)]
-        sums = rows.selectExpr(*projection).selectExpr(*aggregates).first()
+        weights = _weights_sql([states[j]["w"] for j in active])
+        sums = rows.selectExpr("*", f"{weights} AS _w").selectExpr(*projection).selectExpr(*aggregates).first()
         for j in active:
             s, st = specs[j], states[j]
             n = int(sums[f"n{j}"])
