@@ -17,6 +17,7 @@ import json
 import os
 from dataclasses import asdict, dataclass, field
 
+from pyspark import Broadcast
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel
@@ -25,9 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from clicksift.config import LINEAR_MODELS, SEGMENT_COLUMN, check_model_name
+from clicksift.functions.forest import majority_vote, share_forest
 from clicksift.functions.linear import linear_margin, positive_margin
 from clicksift.functions.trees import Tree, boosted_score, vote_margin
 from clicksift.operators.segments import Centre, assign_segments
+from clicksift.session import scratch_path
 
 _VECTOR = "_features_vec"
 
@@ -42,6 +45,9 @@ class ClickModel:
     ensemble: object | None = None
     extra: dict = field(default_factory=dict)
     trees: list[Tree] | None = None
+    # The saved node table of a forest, and its trees once they are shared with all workers.
+    _nodes: str | None = field(default=None, init=False, repr=False, compare=False)
+    _forest: Broadcast | None = field(default=None, init=False, repr=False, compare=False)
 
     @property
     def clustering(self) -> bool:
@@ -84,28 +90,20 @@ class ClickModel:
         rows = self.with_segment(rows)
         if self.ensemble is None:
             return rows.withColumn(out_col, positive_margin(self.score()))
+        if self.model_name == "RF":
+            return self._vote(rows, out_col)
         original = rows.columns
         vec = VectorAssembler(inputCols=self.features, outputCol=_VECTOR).transform(rows)
-        if self.model_name == "RF":
-            return self._vote(vec, original, out_col)
         return self._boosted(vec, original, out_col)
 
-    def _vote(self, vec: DataFrame, original: list[str], out_col: str) -> DataFrame:
-        trees = self.ensemble.trees
-        vote_cols = []
-        for i, tree in enumerate(trees):
-            name = f"_vote_{i}"
-            tree = tree.copy()
-            tree.setFeaturesCol(_VECTOR).setPredictionCol(name)
-            tree.setRawPredictionCol("").setProbabilityCol("")
-            vec = tree.transform(vec)
-            vote_cols.append(F.col(name))
-        votes = vote_cols[0]
-        for c in vote_cols[1:]:
-            votes = votes + c
-        # Hard majority: strictly more than half the trees; a tie gives 0.
-        result = F.when(votes * 2 > F.lit(len(trees)), 1).otherwise(0).cast("int")
-        return vec.select(*original, result.alias(out_col))
+    def _vote(self, rows: DataFrame, out_col: str) -> DataFrame:
+        if self._forest is None:
+            if self._nodes is None:
+                folder = scratch_path(rows.sparkSession, "forest")
+                self.ensemble.write().save(folder)
+                self._nodes = os.path.join(folder, "data")
+            self._forest = share_forest(rows.sparkSession.read.parquet(self._nodes))
+        return rows.withColumn(out_col, majority_vote(self._forest, self.features))
 
     def _boosted(self, vec: DataFrame, original: list[str], out_col: str) -> DataFrame:
         gbt = self.ensemble.copy()
@@ -158,5 +156,8 @@ class ClickModel:
                 loader = GBTClassificationModel
             ensemble = loader.load(os.path.join(path, "ensemble"))
         centres = [Centre(int(c[0]), float(c[1]), float(c[2])) for c in meta["centres"]] or None
-        return cls(meta["model_name"], list(meta["features"]), meta["params"], centres,
-                   meta["weights"], ensemble, meta.get("extra") or {}, trees)
+        model = cls(meta["model_name"], list(meta["features"]), meta["params"], centres,
+                    meta["weights"], ensemble, meta.get("extra") or {}, trees)
+        if isinstance(ensemble, RandomForestClassificationModel):
+            model._nodes = os.path.join(path, "ensemble", "data")
+        return model
