@@ -107,10 +107,20 @@ def split_words(column: pa.Array, word_bytes: np.ndarray) -> Words:
     joined = cuts[(inside[cuts] != 0) & (inside[cuts + 1] != 0)]  # a word ends where its text ends
     starts[joined] = ends[joined] = True
     first, last = np.flatnonzero(starts), np.flatnonzero(ends)
+    hashes = span_hashes(hash_sums(data), first, last)
+    return Words(hashes, first, last, np.searchsorted(first, offsets), data, offsets)
+
+
+def hash_sums(data: np.ndarray) -> np.ndarray:
+    """Sums over the beginnings of some text, from which any span of it can be hashed at once."""
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_LETTER[data] * _power("up", len(data)), out=total[1:])
-    hashes = mixed((total[last] - total[first]) * _power("down", len(data) + 1)[first])
-    return Words(hashes, first, last, np.searchsorted(first, offsets), data, offsets)
+    return total
+
+
+def span_hashes(sums: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes first:last, equal for equal bytes wherever they stand."""
+    return mixed((sums[last] - sums[first]) * _power("down", len(sums))[first])
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
