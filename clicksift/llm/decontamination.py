@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from clicksift.llm.suffix_automaton import SuffixAutomaton
 from clicksift.llm.words import ALPHANUMERIC, slices, split_words
@@ -89,7 +90,7 @@ def _searched(documents: DataFrame, text: str, benchmark: DataFrame, window: int
     for block in _blocks(benchmark):
         automaton = SuffixAutomaton([(name, words.tolist()) for name, words in block], window)
         known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(words for _, words in block)]))
-        schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema), _STATE])
+        schema = StructType([*(StructField(f.name, f.dataType) for f in documents.schema), *StructType.fromDDL(_STATE)])
         found = found.mapInArrow(_search(context.broadcast((automaton, known)), text), schema)
     return found
 

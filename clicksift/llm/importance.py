@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from clicksift.llm.components import saved
 from clicksift.llm.words import ALPHANUMERIC, NOT_SPACE, mixed, slices, split_words
@@ -146,4 +147,4 @@ def _scored(documents: DataFrame, weights: np.ndarray, text: str, keep: bool = T
                 total = np.bincount(rows, shared.value[grams], minlength=part.num_rows)
                 yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in fields), pa.array(total)], [*(f.name for f in fields), "log_weight"])
 
-    return documents.mapInArrow(run, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), "log_weight double"]))
+    return documents.mapInArrow(run, StructType([*(StructField(f.name, f.dataType) for f in fields), StructField("log_weight", DoubleType())]))

@@ -60,7 +60,10 @@ def without_near_duplicates(documents: DataFrame, id_column: str = "doc_id", tex
     Rows that repeat the id of a kept document stay with it, and so do documents without an id.
     """
     gone = near_duplicates(documents, id_column, text_column, similarity).where(F.col(id_column).isNotNull() & ~F.col("kept"))
-    return documents.join(gone.select(F.col(id_column).alias("_gone")).distinct(), F.col(id_column).cast("long") == F.col("_gone"), "left_anti")
+    names = documents.columns
+    inner = documents.toDF(*[f"c{i}" for i in range(len(names))])  # input columns may have any name
+    key = F.col(f"c{names.index(id_column)}").cast("long")
+    return inner.join(gone.select(F.col(id_column).alias("gone")).distinct(), key == F.col("gone"), "left_anti").toDF(*names)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
