@@ -22,11 +22,9 @@ TRAINING_DOCUMENTS = 50_000
 BEGINNING_ODDS = 4.5
 #: Score from which a text counts as toxic.
 THRESHOLD = 0.3
-#: Longer tokens hold addresses or codes rather than a disguised word.
-TOKEN_CHARS = 40
 
 _EDGES = ".,;:?\"'()[]{}<>#%&*=~-_/\\"
-_SPACED = re.compile(r"(?<!\S)[a-z0-9@$!|+*](?:[ ._*-][a-z0-9@$!|+*]){2,30}(?!\S)")
+_SPACED = re.compile(r"(?<!\S)[a-z0-9@$!|+*](?:[ ._*-][a-z0-9@$!|+*]){2,}(?!\S)")
 _REMEMBERED = 500_000  # tokens with a known weight in each task
 
 
@@ -85,6 +83,7 @@ def score_toxicity(documents: DataFrame, words: dict[str, float], prior: float,
 
     Tokens with look-alike signs, repeated letters or separators, and single letters set apart, are
     read as lattices of letters; the likeliest path under a character model is the restored word.
+    Letters set apart may spell several words, whose bounds the path sets too.
     Returns the id and `score`, one row per input row. Null and empty texts have no toxic words.
     """
     model = CharacterModel(letters, words)
@@ -108,7 +107,8 @@ def score_toxicity(documents: DataFrame, words: dict[str, float], prior: float,
             for text in batch.column("text"):
                 text = (text.as_py() or "").lower()
                 found = {restored(token) for token in set(text.split())}
-                found.update(restored(m[0]) for m in _SPACED.finditer(text))
+                for run in _SPACED.finditer(text):
+                    found |= _spaced_words(run[0], model, words)
                 total = prior + sum(weight for _, weight in found)
                 scores.append(1 / (1 + math.exp(-max(-30.0, min(30.0, total)))))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores, pa.float64())], ["id", "score"])
@@ -133,13 +133,18 @@ def _restored(token: str, model: CharacterModel, words: dict[str, float]) -> tup
         for word in _forms(text):
             if word in words:
                 return word, words[word]
-        if 2 < len(text) <= TOKEN_CHARS * 2:
+        if len(text) > 2:
             word = model.restore(text)
             if word in words:
                 return word, words[word]
     return "", 0.0
 
 
+def _spaced_words(run: str, model: CharacterModel, words: dict[str, float]) -> set[tuple[str, float]]:
+    """Toxic words in a run of single letters, with their weights."""
+    return {(word, words[word]) for text in {run, run.rstrip("!$|+@ ")} for word in model.restore(text).split() if word in words}
+
+
 def _forms(word: str) -> tuple[str, ...]:
     """A word and its beginnings."""
     return (word, word[:5] + "*", word[:4] + "*") if len(word) > 5 else (word, word[:4] + "*") if len(word) > 4 else (word,)
