@@ -1,17 +1,24 @@
-"""Main text of web pages, told from the site's furniture by comparison with the nearest page."""
+"""Main text of web pages, told from the site's furniture by comparison with the nearest pages."""
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Pages before and behind each page that it is compared with.
+NEIGHBOURS = 3
+#: Characters of pages that are compared in one go, and most such parts; beyond that, parts grow.
+PART_CHARS, PARTS = 16_000_000, 20_000
+
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|noscript|template|textarea|select|button|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -120,75 +127,110 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_lines(page: Page, nearest: Page | None) -> list[str]:
-    """Drop what markup names as furniture and what the nearest page of the site has too.
+def main_lines(page: Page, nearest: list[Page]) -> list[str]:
+    """Drop what markup names as furniture and what all the nearest pages of the site have too.
 
-    The lines of an article element stay, as articles may repeat or quote one another; if there is
-    one, it is the text. A page without one that has no line of its own is taken for a copy and
-    keeps its lines.
+    If a page has an article element, only lines within it can stay, and they all do unless there
+    are `NEIGHBOURS` pages to compare it with. A line that just some of the nearest pages share may
+    be quoted or repeated text. A page without a line of its own is taken
+    for a copy and keeps its lines.
     """
-    if 1 in page.places:
-        return [line for line, place in zip(page.lines, page.places) if place == 1]
-    shared = common_lines(page.lines, nearest.lines) if nearest else set()
-    rest = [(i, line) for i, (line, place) in enumerate(zip(page.lines, page.places)) if place == 0]
+    wanted = 1 if 1 in page.places else 0
+    shared = set(range(len(page.lines))) if len(nearest) >= (NEIGHBOURS if wanted else 1) else set()
+    for other in nearest:
+        if not shared:
+            break
+        shared &= common_lines(page.lines, other.lines)
+    rest = [(i, line) for i, (line, place) in enumerate(zip(page.lines, page.places)) if place == wanted]
     return [line for i, line in rest if i not in shared] or [line for _, line in rest]
 
 
 def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """Extract the main text of every page.
 
-    Pages are ordered by host and path, so that each stands next to the one with the nearest
-    address on its site. Lines are aligned with that page's by their longest common subsequence,
-    and shared lines are deleted together with menus, adverts, forms and other furniture named by
-    the markup. Hosts of any size spread over many tasks.
+    Pages are ordered by host, path and id, so that each stands beside those with the nearest
+    addresses on its site. Lines are aligned with those of `NEIGHBOURS` pages on either side by
+    their longest common subsequence. Lines shared with all of them are deleted, together with
+    menus, adverts, forms and other furniture named by the markup. The order is cut into parts of
+    any host, and each part also gets the pages next to it, so the result does not depend on the cuts.
 
     Returns one row per page: the id, the url, `text` (lines joined by a space, empty if there are
     none) and `n_chars`. Null pages count as empty; pages without a url are judged by markup alone.
     """
     url = F.col(url_column).cast("string")
-    part = lambda i: F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)([^?#]*)", i)
-    rows = pages.select(F.col(id_column).alias("id"), url.alias("url"), F.coalesce(part(1), F.lit("")).alias("host"), F.coalesce(part(2), F.lit("")).alias("path"),
-                        F.coalesce(F.col(html_column).cast("string"), F.lit("")).alias("html"))
+    part = lambda i: F.coalesce(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)([^?#]*)", i), F.lit(""))
+    html = F.coalesce(F.col(html_column).cast("string"), F.lit(""))
+    address = F.concat_ws("\n", part(1), part(2), F.coalesce(F.col(id_column).cast("string"), F.lit("")))
+    size = pages.agg(F.sum(F.octet_length(html).cast("long"))).first()[0] or 0
+    cuts = pages.sparkSession.sparkContext.broadcast(_cuts(pages.select(address.alias("address")), min(size // PART_CHARS + 1, PARTS)))
+
+    @F.pandas_udf("array<struct<part:int,own:boolean>>")
+    def places(addresses: pd.Series) -> pd.Series:
+        first, before, behind = cuts.value
+        return addresses.map(lambda x: [{"part": p, "own": p == bisect_right(first, x) - 1} for p in range(bisect_left(behind, x), bisect_right(before, x))])
+
+    rows = pages.select(F.col(id_column).alias("id"), url.alias("url"), part(1).alias("host"), html.alias("html"), address.alias("address"))
     kind = pages.schema[id_column].dataType.simpleString()
-    return (rows.repartitionByRange("host", "path", "id").sortWithinPartitions("host", "path", "id")
+    return (rows.withColumn("place", F.explode(places("address"))).select("id", "url", "host", "html", "address", "place.part", "place.own")
+            .repartition("part").sortWithinPartitions("part", "address", F.xxhash64("html"))
             .mapInArrow(_extract, f"id {kind}, url string, text string").withColumn("n_chars", F.char_length("text").cast("long"))
             .toDF(id_column, url_column, "text", "n_chars"))
 
 
-def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Main text of every row of `pages`."""
-    return main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+def _cuts(addresses: DataFrame, parts: int) -> tuple[list[str], list[str], list[str]]:
+    """Cut all addresses into parts of about equal size.
 
+    Returns the first address of each part, and the first and last of those it needs to see, which
+    include `NEIGHBOURS` more on either side. Only the addresses next to a cut reach the driver.
+    """
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, last = [], deque(maxlen=NEIGHBOURS)
+        for batch in batches:
+            for address in batch.column(0).to_pylist():
+                (first if len(first) < NEIGHBOURS else last).append(address)
+        if first:
+            yield pa.RecordBatch.from_arrays([pa.array([[*first, *last]], pa.list_(pa.string()))], ["ends"])
+
+    found = sorted(row.ends for row in addresses.repartitionByRange(parts, "address").sortWithinPartitions("address")
+                   .mapInArrow(ends, "ends array<string>").collect())
+    known = [address for part in found for address in part]
+    first = [part[0] for part in found]
+    before = [known[max(bisect_left(known, part[0]) - NEIGHBOURS, 0)] for part in found]
+    behind = [known[min(bisect_right(known, part[-1]) - 1 + NEIGHBOURS, len(known) - 1)] for part in found]
+    return first, before, behind
 
-def _nearest(page: Page, others: list[Page]) -> Page | None:
-    """The neighbour on the same host whose path agrees longest."""
-    def agreement(other: Page) -> int:
-        pairs = zip(page.row[3], other.row[3])
-        return next((i for i, (a, b) in enumerate(pairs) if a != b), min(len(page.row[3]), len(other.row[3])))
 
-    return max((x for x in others if x.row[2] and x.row[2] == page.row[2]), key=agreement, default=None)
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every row of `pages`."""
+    return main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    window: deque[Page] = deque(maxlen=3)  # the last page, this one and the next
+    """Texts of the pages that a part owns; rows arrive by part and address."""
+    window: deque[Page] = deque(maxlen=2 * NEIGHBOURS + 1)
     kind = None
 
     def batch_of(done: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([r[0] for r in done], kind), *(pa.array([r[i] for r in done], pa.string()) for i in (1, 2))], ["id", "url", "text"])
 
-    def text(at: int) -> tuple:
+    def text(at: int) -> list[tuple]:
+        """The text of the page at this place of the window, if there is one and the part owns it."""
+        if at < 0 or not window[at] or not window[at].row[4]:
+            return []
         page = window[at]
-        return (*page.row[:2], " ".join(main_lines(page, _nearest(page, [x for x in window if x is not page]))))
+        near = [x for i, x in enumerate(window) if x and abs(i - at) <= NEIGHBOURS and i != at and x.row[2] and x.row[2:4] == page.row[2:4]]
+        return [(*page.row[:2], " ".join(main_lines(page, near)))]
 
     for batch in batches:
         kind, done = batch.schema.field("id").type, []
-        for row in zip(*(column.to_pylist() for column in batch.columns)):
-            window.append(read_page(row[:4], row[4]))
-            if len(window) > 1:
-                done.append(text(-2))
+        for key, url, host, html, part, own in zip(*(batch.column(c).to_pylist() for c in ("id", "url", "host", "html", "part", "own"))):
+            window.append(read_page((key, url, host, part, own), html))
+            done += text(len(window) - 1 - NEIGHBOURS)
         if done:
             yield batch_of(done)
-    if window:
-        if len(window) == 3:
-            window.popleft()
-        yield batch_of([text(-1)])
+    rest = []
+    for _ in range(NEIGHBOURS):
+        window.append(None)
+        rest += text(len(window) - 1 - NEIGHBOURS)
+    if rest:
+        yield batch_of(rest)

@@ -52,5 +52,23 @@ def test_every_article_of_a_table_folder_is_whole(spark, small_dir):
         assert found[page.page_id] == " ".join(mt.unescape(re.sub(r"</?b>", "", blocks)).split())
 
 
+def test_comparison_alone_keeps_articles_whole_however_pages_are_cut(spark, small_dir, monkeypatch):
+    """Each article element is made a plain block, so only the comparison can tell the text."""
+    pages = spark.read.parquet(f"{small_dir}/pages.parquet")
+    bare = pages.withColumn("html", mt.F.regexp_replace("html", r"<(/?)article\b", "<$1div"))
+    marked, compared = ({tuple(r) for r in mt.main_text(x).collect()} for x in (pages, bare))
+    assert len(marked - compared) <= 1  # a host with few pages may lose a line that all of them hold
+    monkeypatch.setattr(mt, "PART_CHARS", 20_000)
+    assert {tuple(r) for r in mt.main_text(pages).collect()} == marked
+    assert {tuple(r) for r in mt.main_text(bare.repartition(7)).collect()} == compared
+
+
+def test_a_notice_within_articles_goes_and_a_quoted_line_stays(spark):
+    page = lambda i: f"<article><h1>Story {i}</h1><p>Join our readers' club today</p>{'<p>As the mayor said</p>' if i % 3 else ''}<p>End {i}</p></article>"
+    rows = [("", i, f"https://a.example.com/news/{i}", page(i)) for i in range(10, 40)]
+    found = {r.page_id: r.text for r in mt.main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: f"Story {i} As the mayor said End {i}" if i % 3 else f"Story {i} End {i}" for i in range(10, 40)}
+
+
 def test_empty_table(spark):
     assert mt.main_text(spark.createDataFrame([], SCHEMA)).count() == 0
