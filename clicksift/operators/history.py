@@ -55,17 +55,19 @@ def rolling_click_counts(clicks: DataFrame, key: str = "ip", seconds: int = 3600
     start, and leave it one after another, so a running total gives every count.
     """
     span = seconds * 1_000_000
-    timed = clicks.withColumn("_at", wall_micros("click_time"))
-    times = timed.groupBy(key, "_at").agg(F.count("*").alias("_n")).withColumn("_range", _range("_at", seconds))
+    # One number orders the clicks that enter a range (0), those of the range (1) and those that leave (2) at the same time.
+    place = lambda at, order: (at * 3 + order).alias("_place")
+    timed = (clicks.where(F.col(key).isNotNull() & F.col("click_time").isNotNull())
+             .withColumn("_at", wall_micros("click_time")).withColumn("_range", _range("_at", seconds)))
     following = (F.col("_range") + 1).alias("_range")
-    own = times.select(key, "_range", "_at", F.lit(1).alias("_order"), "_n")
-    entering = (times.groupBy(key, following).agg(F.sum("_n").alias("_n"))
-                .select(key, "_range", F.col("_range") * span, F.lit(0), "_n"))
-    leaving = times.select(key, following, F.col("_at") + span, F.lit(2), -F.col("_n"))
-    so_far = Window.partitionBy(key, "_range").orderBy("_at", "_order").rowsBetween(Window.unboundedPreceding, -1)
-    counts = (own.union(entering).union(leaving).withColumn(out_col, F.coalesce(F.sum("_n").over(so_far), F.lit(0)))
-              .where("_order = 1").select(key, "_at", out_col))
-    return timed.join(counts, [key, "_at"]).select(*clicks.columns, out_col)
+    own = timed.select(*clicks.columns, "_range", place(F.col("_at"), 1), F.lit(1).cast("long").alias("_n"), F.lit(True).alias("_own"))
+    entering = (timed.groupBy(key, following).agg(F.count("*").alias("_n"))
+                .select(key, "_range", place(F.col("_range") * span, 0), "_n", F.lit(False).alias("_own")))
+    leaving = timed.select(key, following, place(F.col("_at") + span, 2), F.lit(-1).cast("long").alias("_n"), F.lit(False).alias("_own"))
+    # Clicks pass through the window themselves, so that they are shuffled once and need no join.
+    earlier = Window.partitionBy(key, "_range").orderBy("_place").rangeBetween(Window.unboundedPreceding, -1)
+    return (own.unionByName(entering, allowMissingColumns=True).unionByName(leaving, allowMissingColumns=True)
+            .withColumn(out_col, F.coalesce(F.sum("_n").over(earlier), F.lit(0))).where("_own").select(*clicks.columns, out_col))
 
 
 def click_runs(clicks: DataFrame, pause: int = BURST_PAUSE, key: str = "ip", range_seconds: int = RANGE_SECONDS) -> DataFrame:

@@ -38,6 +38,11 @@ def test_rolling_counts_equal_a_count_over_all_clicks(spark):
     assert found == {i: sum(p == ip and 0 < (at - t).total_seconds() <= 3600 for _, p, _, t in rows) for i, ip, _, at in rows}
 
 
+def test_rolling_counts_shuffle_each_click_once(spark):
+    plan = history.rolling_click_counts(frame(spark, made_up_clicks(seed=2)))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "Join" not in plan
+
+
 def runs_by_loop(rows, pause=600):
     out, last = [], {}
     for at, ip in sorted((at, ip) for _, ip, _, at in rows):
