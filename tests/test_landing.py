@@ -107,3 +107,12 @@ def test_labelled_files_missing_a_required_column_are_refused(spark):
     headers = landing.landed_headers(lines)
     with pytest.raises(ValueError, match="bad.csv"):
         landing.labelled_clicks(landing.classified_lines(lines, headers), headers)
+
+
+def test_lines_do_not_pass_through_the_driver(spark, scratch):
+    texts = ["ip,app,device,os,channel,click_time", "1,2,1,13,245,2026-02-09 00:00:54"]
+    lines = spark.createDataFrame([("a.csv", i + 1, t, None) for i, t in enumerate(texts)], landing.LINE_SCHEMA)
+    lines.write.parquet(f"{scratch}/lines")
+    classified = landing.classified_lines(spark.read.parquet(f"{scratch}/lines"))
+    assert "Broadcast" not in classified._jdf.queryExecution().executedPlan().toString()
+    assert [r.status for r in classified.collect()] == ["valid"]
