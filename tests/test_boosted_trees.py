@@ -7,7 +7,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from clicksift.functions.trees import boosted_score
-from clicksift.operators.binned_rows import best_splits, bin_sums, descend
+from clicksift.operators.binned_rows import best_splits, bin_sums, descend, sisters
 from clicksift.operators.boosted_trees import fit_boosted_trees
 
 
@@ -36,6 +36,15 @@ def test_memory_and_traffic_do_not_grow_with_the_rows():
         assert sums.shape == (2, 4, 32) and sums[0].sum() == n
 
 
+def test_sums_of_a_node_follow_from_its_parent_and_sister():
+    """Only the smaller of two sister nodes has to be added up."""
+    rng = np.random.default_rng(2)
+    whole = rng.integers(0, 50, (4, 6, 32))
+    right = np.array([True, False, False])
+    part = np.where(right[:, None], whole[:, 1::2], whole[:, ::2])
+    assert (sisters(part, whole[:, ::2] + whole[:, 1::2], right) == whole).all()
+
+
 def test_what_nothing_separates_stays_together():
     count = np.zeros((1, 1, 32))
     count[0, 0, 3] = 5
