@@ -3,9 +3,10 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
-from clicksift.operators.gradient import DescentSpec, gradient_descent, gradient_descent_many
+from clicksift.operators.gradient import _narrow, DescentSpec, gradient_descent, gradient_descent_many
 
 
 def brute_force(rows, loss, iterations, step, reg):
@@ -66,3 +67,9 @@ def test_minibatch_runs_and_is_repeatable(spark, rows):
     b = gradient_descent(df, ["a", "b", "c"], "y", "logistic", 10, 0.1, 0.1, mini_batch_fraction=0.5)
     assert a == b
     assert any(v != 0.0 for v in a)
+
+
+def test_columns_are_held_as_narrow_as_their_values_allow():
+    for values, width in (([0, 200], 1), ([-1, 200], 2), ([5, 70_000], 4), ([-1, 1 << 40], 8), ([0.5, 1.0], 8)):
+        held = _narrow(np.array(values))
+        assert held.itemsize == width and held.tolist() == values
