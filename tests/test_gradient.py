@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from clicksift.operators.gradient import _narrow, DescentSpec, gradient_descent, gradient_descent_many
+from clicksift.operators.gradient import _blocks, _narrow, DescentSpec, gradient_descent, gradient_descent_many
 
 
 def brute_force(rows, loss, iterations, step, reg):
@@ -73,3 +73,12 @@ def test_columns_are_held_as_narrow_as_their_values_allow():
     for values, width in (([0, 200], 1), ([-1, 200], 2), ([5, 70_000], 4), ([-1, 1 << 40], 8), ([0.5, 1.0], 8)):
         held = _narrow(np.array(values))
         assert held.itemsize == width and held.tolist() == values
+
+
+def test_blocks_hold_what_the_fits_need(spark):
+    """Sampled or not, a pass reads only these blocks; whole-number codes take a few bytes each."""
+    rows = spark.range(20_000).selectExpr("id % 300 AS a", "CAST(id % 7 AS int) AS b", "if(id = 5, NULL, id % 2) AS y", "'text' AS other").coalesce(1)
+    blocks = _blocks(rows, ["a", "b", "y"], ["b <> 3"]).collect()
+    assert sum(len(block[0]) for block in blocks) == 19_999
+    assert sum(column.nbytes for block in blocks for column in block) == 19_999 * 5
+    assert all((block[3] == (block[1] != 3)).all() for block in blocks)
